@@ -96,3 +96,67 @@ def sales_fact(sales: DataFrame, tz_mode: str = TZ_CORRECT) -> DataFrame:
 def sale_month(fact: DataFrame) -> Column:
     """Kyiv month of a sale: its order month, else its subscription-start month."""
     return dates.month_start(F.col("order_ts_kyiv"), F.col("subscription_start_ts_kyiv"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the per-sale merge and the fact.
+# ---------------------------------------------------------------------------
+
+
+def with_ctes(final: str, **ctes: str) -> str:
+    """``WITH name AS (sql), ... final`` in the given order."""
+    return "WITH " + ",\n".join(f"{k} AS ({v})" for k, v in ctes.items()) + "\n" + final
+
+
+_COLLAPSE_SELECT = (
+    "SELECT reference_id, "
+    + ", ".join(f"max({c}) AS {c}" for c in SALE_MAX_COLUMNS)
+    + ", "
+    + ", ".join(f"bool_or({c}) AS {c}" for c in SALE_ANY_COLUMNS)
+    + ", "
+    + ", ".join(f"max({c}) AS {c}" for c in SALE_MONEY_MAX_COLUMNS)
+    + ", array_to_string(list_sort(list_distinct(list(sales_agent_name))), ', ') AS sales_agent_list"
+    + " FROM staged GROUP BY reference_id"
+)
+
+
+def _fact_select(as_written: bool) -> str:
+    def utc(c: str) -> str:
+        if as_written:
+            return f"timezone('Europe/Kyiv', {c} AT TIME ZONE 'UTC')"
+        return f"timezone('UTC', {c} AT TIME ZONE 'Europe/Kyiv')"
+
+    def ny(c: str) -> str:
+        if as_written:
+            return f"timezone('UTC', ({utc(c)}) AT TIME ZONE 'America/New_York')"
+        return f"timezone('America/New_York', {c} AT TIME ZONE 'Europe/Kyiv')"
+
+    derived = {
+        "order_ts_utc": utc("order_ts_kyiv"),
+        "order_ts_ny": ny("order_ts_kyiv"),
+        "return_ts_utc": utc("return_ts_kyiv"),
+        "return_ts_ny": ny("return_ts_kyiv"),
+        "days_to_refund": "CAST(trunc(date_diff('second', order_ts_kyiv, return_ts_kyiv) / 86400) AS INTEGER)",
+        "revenue_total": "CAST(coalesce(total_amount, 0) + coalesce(total_rebill_amount, 0) "
+        "- coalesce(returned_amount, 0) AS DECIMAL(22,4))",
+        "revenue_rebills_only": "CAST(coalesce(total_rebill_amount, 0) AS DECIMAL(20,4))",
+    }
+    return "SELECT " + ", ".join(
+        f"{derived[c]} AS {c}" if c in derived else c for c in FACT_COLUMNS
+    ) + " FROM sales"
+
+
+def _reference_sql():
+    from salesmart.operators.staging import STAGED_SALES_SQL
+
+    collapsed = with_ctes(_COLLAPSE_SELECT, staged=STAGED_SALES_SQL)
+    fact = with_ctes(_fact_select(False), staged=STAGED_SALES_SQL, sales=_COLLAPSE_SELECT)
+    as_written = with_ctes(_fact_select(True), staged=STAGED_SALES_SQL, sales=_COLLAPSE_SELECT)
+    ctes = {"staged": STAGED_SALES_SQL, "sales": _COLLAPSE_SELECT, "fact": _fact_select(False)}
+    return collapsed, fact, as_written, ctes
+
+
+# One merged row per sale, as DuckDB SQL over ``sale_rows``.
+# The sales fact (correct zones and the reversed zones of the original models).
+# FACT_CTES holds the staged, sales and fact steps for reports to build on.
+COLLAPSED_SALES_SQL, SALES_FACT_SQL, SALES_FACT_AS_WRITTEN_SQL, FACT_CTES = _reference_sql()
