@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import quality, reports, sales, staging
+from salesmart.operators import parsing, profiling, quality, reports, sales, staging
 from salesmart.sources import tables
 
 
@@ -127,3 +127,103 @@ def rebill_summary_by_product(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def orders_by_local_hour(spark: SparkSession, table_dir: str) -> DataFrame:
     return reports.orders_by_local_hour(sales_fact(spark, table_dir))
+
+
+# --- Column cleaners, one kind at a time --------------------------------------------------
+
+
+def parse_money_columns(spark: SparkSession, table_dir: str) -> DataFrame:
+    return parsing.money_columns(raw_records(spark, table_dir))
+
+
+def parse_money_any_space(spark: SparkSession, table_dir: str) -> DataFrame:
+    return parsing.money_any_space(raw_records(spark, table_dir))
+
+
+def parse_integer_columns(spark: SparkSession, table_dir: str) -> DataFrame:
+    return parsing.integer_columns(raw_records(spark, table_dir))
+
+
+def parse_flags(spark: SparkSession, table_dir: str) -> DataFrame:
+    return parsing.flag_columns(raw_records(spark, table_dir))
+
+
+def fill_text_columns(spark: SparkSession, table_dir: str) -> DataFrame:
+    return parsing.text_columns(raw_records(spark, table_dir))
+
+
+def parse_russian_order_dates(spark: SparkSession, table_dir: str) -> DataFrame:
+    return parsing.russian_order_dates(raw_records(spark, table_dir))
+
+
+def parse_iso_dates(spark: SparkSession, table_dir: str) -> DataFrame:
+    return parsing.iso_dates(raw_records(spark, table_dir))
+
+
+def parse_us_dates(spark: SparkSession, table_dir: str) -> DataFrame:
+    return parsing.us_dates(raw_records(spark, table_dir))
+
+
+def parse_eu_dates(spark: SparkSession, table_dir: str) -> DataFrame:
+    return parsing.eu_dates(raw_records(spark, table_dir))
+
+
+def parse_plain_timestamps(spark: SparkSession, table_dir: str) -> DataFrame:
+    return parsing.plain_timestamps(raw_records(spark, table_dir))
+
+
+def detect_date_shapes(spark: SparkSession, table_dir: str) -> DataFrame:
+    return parsing.date_shape_profile(raw_records(spark, table_dir))
+
+
+def validate_raw_values(spark: SparkSession, table_dir: str, on_error: str = staging.ON_ERROR_NULL) -> DataFrame:
+    return parsing.validate_raw_values(raw_records(spark, table_dir), on_error)
+
+
+def quarantine_bad_values(spark: SparkSession, table_dir: str) -> DataFrame:
+    return staging.malformed_cells(raw_records(spark, table_dir))
+
+
+# --- Profiles of records and sales ------------------------------------------------------
+
+
+def duplicate_record_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.duplicate_record_profile(staged_sales(spark, table_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.exact_duplicate_rows(raw_records(spark, table_dir))
+
+
+def sale_value_conflicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.sale_value_conflicts(staged_sales(spark, table_dir))
+
+
+def hot_key_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.hot_key_report(staged_sales(spark, table_dir))
+
+
+def reference_id_variants(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.reference_id_variants(raw_records(spark, table_dir))
+
+
+def agent_name_variants(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.agent_name_variants(staged_sales(spark, table_dir))
+
+
+def amount_consistency_check(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.amount_consistency_check(sales_fact(spark, table_dir))
+
+
+def sale_date_anomalies(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.sale_date_anomalies(sales_fact(spark, table_dir))
+
+
+def unparsed_date_values_top(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.unparsed_date_values_top(raw_records(spark, table_dir))
+
+
+def order_export_lag_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
+    return profiling.order_export_lag_histogram(
+        staged_sales(spark, table_dir), tables.export_files(spark, table_dir)
+    )
