@@ -92,13 +92,28 @@ def date_shape(trimmed: Column, russian: bool = False) -> Column:
 
     ``russian`` enables the Russian-month shape, which only the order date uses.
     NULL or empty text is ``'empty'``; text of no shape is ``'unmatched'``.
+
+    Each family of patterns needs one fixed character (ISO a '-' fifth, US a
+    '/', European a '.' third), which is tested first so a cell meets only
+    the few regular expressions of its own family.
     """
+
+    def family(names: list[str]) -> Column:
+        expr = None
+        for name in names:
+            cond = trimmed.rlike(SHAPE_PATTERNS[name])
+            expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+        return expr.otherwise(F.lit(UNMATCHED))
+
     expr = F.when(trimmed.isNull() | (trimmed == ""), F.lit(EMPTY))
     if russian:
         expr = expr.when(F.lower(trimmed).rlike(RUSSIAN_STEM_PATTERN), F.lit(RU))
-    for name, pattern in SHAPE_PATTERNS.items():
-        expr = expr.when(trimmed.rlike(pattern), F.lit(name))
-    return expr.otherwise(F.lit(UNMATCHED))
+    return (
+        expr.when(F.substring(trimmed, 5, 1) == "-", family(ISO_SHAPES))
+        .when(F.instr(trimmed, "/") > 0, family(US_SHAPES))
+        .when(F.substring(trimmed, 3, 1) == ".", family(EU_SHAPES))
+        .otherwise(F.lit(UNMATCHED))
+    )
 
 
 def _hour_12(hour: Column, pm: Column) -> Column:

@@ -26,12 +26,26 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(table_dir, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-distribute ``df`` on ``keys`` when it arrives in fewer partitions than the
+    cluster has cores (a table written as one file and one row group is read by a
+    single task). Large inputs already split into many tasks are left as they are,
+    so the extra shuffle only ever happens on small tables.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
 def sale_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, SALE_ROWS)
+    """Raw split export records, spread over the cluster by source line."""
+    return spread(read_table(spark, table_dir, SALE_ROWS), "file_id", "line_no")
 
 
 def export_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, EXPORT_LINES)
+    """Raw text lines, spread over the cluster by file (a file's lines stay together)."""
+    return spread(read_table(spark, table_dir, EXPORT_LINES), "file_id")
 
 
 def export_files(spark: SparkSession, table_dir: str) -> DataFrame:
