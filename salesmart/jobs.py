@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart import session
 from salesmart.operators import parsing, profiling, quality, reports, sales, staging
-from salesmart.sources import tables
+from salesmart.plans import mart
+from salesmart.sources import csv_lines, tables
 
 
 def raw_records(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -227,3 +229,34 @@ def order_export_lag_histogram(spark: SparkSession, table_dir: str) -> DataFrame
     return profiling.order_export_lag_histogram(
         staged_sales(spark, table_dir), tables.export_files(spark, table_dir)
     )
+
+
+# --- Text exports, refresh and export ---------------------------------------------------
+
+
+def load_sales_csv(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Records parsed from the raw CSV text lines."""
+    return csv_lines.parse_export_lines(tables.export_lines(spark, table_dir))
+
+
+def rejected_export_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Text lines the CSV loader quarantines, with the reason."""
+    return csv_lines.rejected_lines(tables.export_lines(spark, table_dir))
+
+
+def file_load_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    return mart.file_load_audit(spark, table_dir)
+
+
+def refresh_sales_mart(spark: SparkSession, table_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Full refresh into ``out_dir`` (default: a new folder under ``spark.checkpoint.dir``)."""
+    out_dir = out_dir or session.run_folder(spark, "refresh_sales_mart")
+    return mart.refresh_sales_mart(spark, table_dir, out_dir, **options)
+
+
+def export_reports_csv(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the three reports as CSV under ``out_dir`` (default: a new folder under ``spark.checkpoint.dir``)."""
+    out_dir = out_dir or session.run_folder(spark, "export_reports_csv")
+    staged = staged_sales(spark, table_dir)
+    fact = sales.sales_fact(sales.collapse_sales(staged))
+    return mart.export_reports(staged, fact, out_dir)
