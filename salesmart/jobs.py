@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import session
 from salesmart.operators import parsing, profiling, quality, reports, sales, staging
-from salesmart.plans import mart
+from salesmart.plans import incremental, mart
 from salesmart.sources import csv_lines, tables
 
 
@@ -260,3 +260,12 @@ def export_reports_csv(spark: SparkSession, table_dir: str, out_dir: str | None
     staged = staged_sales(spark, table_dir)
     fact = sales.sales_fact(sales.collapse_sales(staged))
     return mart.export_reports(staged, fact, out_dir)
+
+
+def incremental_fact_refresh(
+    spark: SparkSession, table_dir: str, state_dir: str | None = None, files_per_batch: int = 8
+) -> DataFrame:
+    """Apply delivered files batch by batch to the fact kept in ``state_dir``
+    (default: a new folder under ``spark.checkpoint.dir``) and return the fact."""
+    state_dir = state_dir or session.run_folder(spark, "incremental_fact_refresh")
+    return incremental.incremental_refresh(spark, table_dir, state_dir, files_per_batch)

@@ -64,8 +64,12 @@ def split_fields(line: Column) -> Column:
     return F.transform(tokens, unquote)
 
 
-def _header_positions(lines: DataFrame) -> DataFrame:
-    """Per file: whether its header names the 21 columns exactly once, and where each one is."""
+def header_positions(lines: DataFrame) -> DataFrame:
+    """Per file: whether its header names the 21 columns exactly once, and where each one is.
+
+    Reads only line 1 of each file, so it can run on any slice of lines
+    that holds the headers (all lines, or just newly arrived ones).
+    """
     header = lines.filter(F.col("line_no") == 1).select(
         "file_id",
         F.regexp_replace(strip_line(F.col("line")), f"^{BOM}", "").alias("text"),
@@ -86,8 +90,11 @@ def _header_positions(lines: DataFrame) -> DataFrame:
     )
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    """Data lines with their fields, the file's header positions and a rejection reason (or NULL)."""
+def _classified(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Data lines with their fields, the file's header positions and a rejection reason (or NULL).
+
+    ``headers`` (from :func:`header_positions`) defaults to the headers among ``lines``.
+    """
     data = lines.filter(F.col("line_no") > 1).select(
         "file_id", "line_no", "line", strip_line(F.col("line")).alias("text")
     ).filter(F.col("text") != "")
@@ -97,7 +104,8 @@ def _classified(lines: DataFrame) -> DataFrame:
         "line",
         F.when(well_formed(F.col("text")), split_fields(F.col("text"))).alias("__fields"),
     )
-    joined = data.join(_header_positions(lines), "file_id", "left")
+    headers = header_positions(lines) if headers is None else headers
+    joined = data.join(headers, "file_id", "left")
     reason = (
         F.when(F.col("__header_ok").isNull(), F.lit(REASON_NO_HEADER))
         .when(~F.col("__header_ok"), F.lit(REASON_HEADER))
@@ -121,9 +129,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_with_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_with_quarantine(
+    lines: DataFrame, headers: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Accepted records and rejected lines from one classification of the lines."""
-    classified = _classified(lines)
+    classified = _classified(lines, headers)
     ok = classified.filter(F.col("reason").isNull()).select(
         F.col("file_id").cast("bigint").alias("file_id"),
         F.col("line_no").cast("int").alias("line_no"),
