@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import session
-from salesmart.operators import parsing, profiling, quality, reports, sales, staging
+from salesmart.operators import approx, graph, models, parsing, profiling, quality, reports, sales, staging
 from salesmart.plans import incremental, mart
 from salesmart.sources import csv_lines, tables
 
@@ -269,3 +269,42 @@ def incremental_fact_refresh(
     (default: a new folder under ``spark.checkpoint.dir``) and return the fact."""
     state_dir = state_dir or session.run_folder(spark, "incremental_fact_refresh")
     return incremental.incremental_refresh(spark, table_dir, state_dir, files_per_batch)
+
+
+# --- Approximate, sampled, graph and learned views ----------------------------------------
+
+
+def approx_distinct_sales_per_agent(spark: SparkSession, table_dir: str) -> DataFrame:
+    return approx.approx_distinct_sales_per_agent(staged_sales(spark, table_dir))
+
+
+def approx_refund_delay_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    return approx.approx_refund_delay_quantiles(sales_fact(spark, table_dir))
+
+
+def approx_heavy_agents(spark: SparkSession, table_dir: str) -> DataFrame:
+    return approx.approx_heavy_agents(staged_sales(spark, table_dir))
+
+
+def sample_sales_by_month(spark: SparkSession, table_dir: str, seed: int = 0) -> DataFrame:
+    return approx.sample_sales_by_month(sales_fact(spark, table_dir), seed=seed)
+
+
+def agent_collaboration_components(spark: SparkSession, table_dir: str) -> DataFrame:
+    return graph.agent_components(staged_sales(spark, table_dir))
+
+
+def refund_risk_model(spark: SparkSession, table_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every sale; the fitted model is kept at ``model_path`` (default: a new
+    folder under ``spark.checkpoint.dir``)."""
+    model_path = model_path or session.run_folder(spark, "refund_risk_model")
+    return models.refund_risk(sales_fact(spark, table_dir), model_path)
+
+
+def revenue_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    return models.revenue_forecast(sales_fact(spark, table_dir))
+
+
+def agent_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    staged = staged_sales(spark, table_dir)
+    return models.agent_segments(staged, sales.sales_fact(sales.collapse_sales(staged)))
