@@ -76,10 +76,14 @@ RUSSIAN_PATTERN = (
 
 
 
-def _month_map() -> Column:
-    return F.create_map(
-        *[x for name, num in RUSSIAN_MONTHS.items() for x in (F.lit(name), F.lit(num))]
-    )
+def _raw(pattern: str) -> str:
+    """A Spark SQL raw string literal holding a regular expression."""
+    assert "'" not in pattern
+    return f"r'{pattern}'"
+
+
+def _in(values: list[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
 
 
 def trim_spaces(c: Column) -> Column:
@@ -87,131 +91,122 @@ def trim_spaces(c: Column) -> Column:
     return F.trim(c)
 
 
-def date_shape(trimmed: Column, russian: bool = False) -> Column:
-    """Shape name of an already trimmed date cell (see the module table).
+# The expressions below are generated as Spark SQL text and handed to the JVM
+# in one call each: building them from Column objects costs a round trip per
+# operator, which dominated planning for the five date columns.
 
-    ``russian`` enables the Russian-month shape, which only the order date uses.
-    NULL or empty text is ``'empty'``; text of no shape is ``'unmatched'``.
+
+def date_shape_sql(t: str, russian: bool = False) -> str:
+    """SQL for the shape name of the trimmed text ``t`` (see the module table).
 
     Each family of patterns needs one fixed character (ISO a '-' fifth, US a
     '/', European a '.' third), which is tested first so a cell meets only
     the few regular expressions of its own family.
     """
 
-    def family(names: list[str]) -> Column:
-        expr = None
-        for name in names:
-            cond = trimmed.rlike(SHAPE_PATTERNS[name])
-            expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-        return expr.otherwise(F.lit(UNMATCHED))
+    def family(names: list[str]) -> str:
+        whens = " ".join(f"WHEN {t} RLIKE {_raw(SHAPE_PATTERNS[n])} THEN '{n}'" for n in names)
+        return f"CASE {whens} ELSE '{UNMATCHED}' END"
 
-    expr = F.when(trimmed.isNull() | (trimmed == ""), F.lit(EMPTY))
-    if russian:
-        expr = expr.when(F.lower(trimmed).rlike(RUSSIAN_STEM_PATTERN), F.lit(RU))
+    ru = f"WHEN lower({t}) RLIKE {_raw(RUSSIAN_STEM_PATTERN)} THEN '{RU}' " if russian else ""
     return (
-        expr.when(F.substring(trimmed, 5, 1) == "-", family(ISO_SHAPES))
-        .when(F.instr(trimmed, "/") > 0, family(US_SHAPES))
-        .when(F.substring(trimmed, 3, 1) == ".", family(EU_SHAPES))
-        .otherwise(F.lit(UNMATCHED))
+        f"CASE WHEN {t} IS NULL OR {t} = '' THEN '{EMPTY}' {ru}"
+        f"WHEN substring({t}, 5, 1) = '-' THEN {family(ISO_SHAPES)} "
+        f"WHEN instr({t}, '/') > 0 THEN {family(US_SHAPES)} "
+        f"WHEN substring({t}, 3, 1) = '.' THEN {family(EU_SHAPES)} "
+        f"ELSE '{UNMATCHED}' END"
     )
 
 
-def _hour_12(hour: Column, pm: Column) -> Column:
-    """12-hour clock to 24-hour: 12 AM is 0, PM adds 12 to 1-11; hours outside 1-12 are NULL."""
-    return F.when((hour >= 1) & (hour <= 12), F.when(pm, hour % 12 + 12).otherwise(hour % 12))
+def digit_runs_sql(t: str) -> str:
+    """SQL for all runs of ASCII digits of ``t``, as an array of strings."""
+    return f"regexp_extract_all({t}, {_raw(r'(\d+)')}, 1)"
 
 
-def digit_runs(trimmed: Column) -> Column:
-    """All runs of ASCII digits of a cell, as an array of strings."""
-    return F.regexp_extract_all(trimmed, F.lit(r"(\d+)"), 1)
+def _hour_12_sql(hour: str, pm: str) -> str:
+    """12-hour clock to 24-hour: 12 AM is 0, PM adds 12 to 1-11; hours outside 1-12 are NULL."""
+    return f"CASE WHEN {hour} BETWEEN 1 AND 12 THEN CASE WHEN {pm} THEN {hour} % 12 + 12 ELSE {hour} % 12 END END"
 
 
-def date_fields(trimmed: Column, shape: Column, digits: Column) -> dict[str, Column]:
-    """Calendar fields of a shaped cell from its digit runs.
+def date_fields_sql(t: str, s: str, d: str) -> dict[str, str]:
+    """SQL for the calendar fields of a shaped cell from its digit runs.
 
-    Returns integer columns ``year, month, day, hour, minute, second``,
-    ``offset`` (minutes east of UTC, only for ``iso_offset``) and a boolean
-    ``valid`` covering layout checks a shape pattern alone cannot make.
+    ``t`` is the trimmed text, ``s`` its shape and ``d`` its digit runs.
+    Returns integer fields ``year, month, day, hour, minute, second``,
+    ``offset`` (minutes east of UTC, ``iso_offset`` only) and a boolean
+    ``valid`` for layout checks a shape pattern alone cannot make.
     """
 
-    def d(i) -> Column:
-        return F.try_element_at(digits, i if isinstance(i, Column) else F.lit(i)).cast("int")
-
-    lowered = F.lower(trimmed)
-    is_iso = shape.isin(ISO_SHAPES)
-    is_us = shape.isin(US_SHAPES)
-    is_eu = shape == "eu"
-    is_ru = shape == RU
-    # In 'YYYY-MM-DD HH:MM' the 17th character is ':' only when seconds follow.
-    offset_has_seconds = F.substring(trimmed, 17, 1) == ":"
-
-    year = F.when(is_iso, d(1)).when(is_us | is_eu, d(3)).when(is_ru, d(2))
-    month = (
-        F.when(is_iso | is_eu, d(2))
-        .when(is_us, d(1))
-        .when(is_ru, F.try_element_at(_month_map(), F.regexp_extract(lowered, r"^([а-яё]+)", 1)))
-    )
-    day = F.when(is_iso, d(3)).when(is_us, d(2)).when(is_eu | is_ru, d(1))
-    hour = (
-        F.when(is_iso | is_eu, F.coalesce(d(4), F.lit(0)))
-        .when(shape == "us_date", F.lit(0))
-        .when(is_us, _hour_12(d(4), trimmed.endswith("PM")))
-        .when(is_ru, F.when(d(3).isNull(), F.lit(0)).otherwise(_hour_12(d(3), lowered.endswith("pm"))))
-    )
-    minute = F.when(is_iso | is_eu | is_us, F.coalesce(d(5), F.lit(0))).when(
-        is_ru, F.coalesce(d(4), F.lit(0))
-    )
-    second = (
-        F.when(shape == "iso_offset", F.when(offset_has_seconds, d(6)).otherwise(F.lit(0)))
-        .when(is_iso | is_eu | is_us, F.coalesce(d(6), F.lit(0)))
-        .when(is_ru, F.coalesce(d(5), F.lit(0)))
+    def dig(i: str | int) -> str:
+        return f"CAST(try_element_at({d}, {i}) AS INT)"
+
+    low = f"lower({t})"
+    is_iso = f"{s} IN ({_in(ISO_SHAPES)})"
+    is_us = f"{s} IN ({_in(US_SHAPES)})"
+    is_eu = f"{s} = 'eu'"
+    is_ru = f"{s} = '{RU}'"
+    seconds_follow = f"substring({t}, 17, 1) = ':'"
+    months = ", ".join(f"'{name}', {num}" for name, num in RUSSIAN_MONTHS.items())
+    month_word = f"regexp_extract({low}, {_raw('^([а-яё]+)')}, 1)"
+    off_first = f"CASE WHEN {seconds_follow} THEN 7 ELSE 6 END"
+    off_h = dig(off_first)
+    off_m = f"coalesce({dig(f'{off_first} + 1')}, 0)"
+    sign = f"CASE WHEN {seconds_follow} THEN substring({t}, 20, 1) ELSE substring({t}, 17, 1) END"
+    offset = (
+        f"CASE WHEN {s} = 'iso_offset' AND {off_h} <= 18 AND {off_m} <= 59 "
+        f"THEN ({off_h} * 60 + {off_m}) * CASE WHEN {sign} = '-' THEN -1 ELSE 1 END END"
     )
-    offset_first = F.when(offset_has_seconds, F.lit(7)).otherwise(F.lit(6))
-    offset_hours = d(offset_first)
-    offset_minutes = F.coalesce(d(offset_first + 1), F.lit(0))
-    sign_char = F.when(offset_has_seconds, F.substring(trimmed, 20, 1)).otherwise(
-        F.substring(trimmed, 17, 1)
-    )
-    offset = F.when(
-        (shape == "iso_offset") & (offset_hours <= 18) & (offset_minutes <= 59),
-        (offset_hours * 60 + offset_minutes) * F.when(sign_char == "-", -1).otherwise(1),
-    )
-    valid = F.when(is_ru, lowered.rlike(RUSSIAN_PATTERN)).when(
-        shape == "iso_offset", offset.isNotNull()
-    ).otherwise(F.lit(True))
     return {
-        "year": year,
-        "month": month,
-        "day": day,
-        "hour": hour,
-        "minute": minute,
-        "second": second,
+        "year": f"CASE WHEN {is_iso} THEN {dig(1)} WHEN {is_us} OR {is_eu} THEN {dig(3)} WHEN {is_ru} THEN {dig(2)} END",
+        "month": f"CASE WHEN {is_iso} OR {is_eu} THEN {dig(2)} WHEN {is_us} THEN {dig(1)} "
+        f"WHEN {is_ru} THEN try_element_at(map({months}), {month_word}) END",
+        "day": f"CASE WHEN {is_iso} THEN {dig(3)} WHEN {is_us} THEN {dig(2)} WHEN {is_eu} OR {is_ru} THEN {dig(1)} END",
+        "hour": f"CASE WHEN {is_iso} OR {is_eu} THEN coalesce({dig(4)}, 0) WHEN {s} = 'us_date' THEN 0 "
+        f"WHEN {is_us} THEN {_hour_12_sql(dig(4), f'endswith({t}, {chr(39)}PM{chr(39)})')} "
+        f"WHEN {is_ru} THEN CASE WHEN {dig(3)} IS NULL THEN 0 ELSE {_hour_12_sql(dig(3), f'endswith({low}, {chr(39)}pm{chr(39)})')} END END",
+        "minute": f"CASE WHEN {is_iso} OR {is_eu} OR {is_us} THEN coalesce({dig(5)}, 0) WHEN {is_ru} THEN coalesce({dig(4)}, 0) END",
+        "second": f"CASE WHEN {s} = 'iso_offset' THEN CASE WHEN {seconds_follow} THEN {dig(6)} ELSE 0 END "
+        f"WHEN {is_iso} OR {is_eu} OR {is_us} THEN coalesce({dig(6)}, 0) WHEN {is_ru} THEN coalesce({dig(5)}, 0) END",
         "offset": offset,
-        "valid": valid,
+        "valid": f"CASE WHEN {is_ru} THEN {low} RLIKE {_raw(RUSSIAN_PATTERN)} "
+        f"WHEN {s} = 'iso_offset' THEN ({offset}) IS NOT NULL ELSE true END",
     }
 
 
-def assemble_timestamp(shape: Column, f: dict[str, Column]) -> Column:
-    """Kyiv wall-clock ``timestamp_ntz`` from :func:`date_fields`; NULL when the value does not exist."""
-    local = F.when(
-        f["valid"] & (f["second"] <= 59),
-        F.try_make_timestamp_ntz(f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"]),
+def assemble_timestamp_sql(s: str, f: dict[str, str]) -> str:
+    """SQL for the Kyiv wall-clock ``timestamp_ntz`` from :func:`date_fields_sql` fields."""
+    local = (
+        f"CASE WHEN {f['valid']} AND {f['second']} <= 59 THEN try_make_timestamp_ntz("
+        f"{f['year']}, {f['month']}, {f['day']}, {f['hour']}, {f['minute']}, {f['second']}) END"
     )
-    at_offset = F.convert_timezone(
-        F.lit(UTC), F.lit(KYIV), F.timestamp_add("MINUTE", -f["offset"], local)
+    return (
+        f"CASE WHEN {s} = 'iso_offset' THEN convert_timezone('{UTC}', '{KYIV}', "
+        f"timestampadd(MINUTE, -({f['offset']}), {local})) "
+        f"WHEN {s} IN ({_in(ALL_SHAPES)}) THEN {local} END"
     )
-    return F.when(shape == "iso_offset", at_offset).when(shape.isin(ALL_SHAPES), local)
 
 
-def parse_shaped(trimmed: Column, shape: Column) -> Column:
-    """Kyiv wall-clock ``timestamp_ntz`` of a trimmed date cell whose shape is known.
+def date_shape(trimmed: str, russian: bool = False) -> Column:
+    """Shape of the trimmed date text in column ``trimmed``."""
+    return F.expr(date_shape_sql(f"`{trimmed}`", russian))
+
+
+def is_known_shape(shape: Column) -> Column:
+    return shape.isin(ALL_SHAPES)
+
 
-    NULL for the shapes ``empty`` and ``unmatched`` and for malformed values.
-    ``iso_offset`` values are converted to the Europe/Kyiv wall time of the
-    same instant; every other shape is taken as written. For many columns at
-    once prefer :func:`with_parsed_dates`, which keeps generated code small.
+def parse_date(raw: str, russian: bool = False) -> tuple[Column, Column, Column]:
+    """Trim, classify and parse the raw date text in column ``raw``.
+
+    Returns ``(shape, ts, malformed)`` where ``malformed`` is true for a
+    recognised shape whose value does not exist.
     """
-    return assemble_timestamp(shape, date_fields(trimmed, shape, digit_runs(trimmed)))
+    t = f"trim(`{raw}`)"
+    shape = date_shape_sql(t, russian)
+    fields = {k: f"({v})" for k, v in date_fields_sql(t, f"({shape})", digit_runs_sql(t)).items()}
+    ts = assemble_timestamp_sql(f"({shape})", fields)
+    shape_col, ts_col = F.expr(shape), F.expr(ts)
+    return shape_col, ts_col, is_known_shape(shape_col) & ts_col.isNull()
 
 
 _FIELDS = ["year", "month", "day", "hour", "minute", "second", "offset", "valid"]
@@ -223,53 +218,33 @@ def with_parsed_dates(df: DataFrame, columns: dict[str, str], russian: set[str]
 
     ``columns`` maps raw column to output column; ``russian`` names the raw
     columns that may hold Russian month names. The work is split into
-    successive projections (shape, digit runs, fields, timestamp) so that each
-    regular expression runs once per cell and generated code stays small.
+    successive projections (trim, shape and digit runs, fields, timestamp)
+    so that each regular expression runs once per cell and generated code
+    stays small.
     """
     keep = df.columns
     t = {c: f"__t_{c}" for c in columns}
-    out = df.select(
-        "*",
-        *[trim_spaces(F.col(c)).alias(t[c]) for c in columns],
-    )
+    out = df.select("*", *[F.trim(F.col(c)).alias(t[c]) for c in columns])
     out = out.select(
         "*",
-        *[date_shape(F.col(t[c]), russian=c in russian).alias(shape_prefix + c) for c in columns],
-        *[digit_runs(F.col(t[c])).alias(f"__d_{c}") for c in columns],
+        *[F.expr(date_shape_sql(f"`{t[c]}`", c in russian)).alias(shape_prefix + c) for c in columns],
+        *[F.expr(digit_runs_sql(f"`{t[c]}`")).alias(f"__d_{c}") for c in columns],
     )
     field_cols = []
     for c in columns:
-        fields = date_fields(F.col(t[c]), F.col(shape_prefix + c), F.col(f"__d_{c}"))
-        field_cols += [fields[k].alias(f"__{k}_{c}") for k in _FIELDS]
+        fields = date_fields_sql(f"`{t[c]}`", f"`{shape_prefix + c}`", f"`__d_{c}`")
+        field_cols += [F.expr(fields[k]).alias(f"__{k}_{c}") for k in _FIELDS]
     out = out.select("*", *field_cols)
-    out = out.select(
+    return out.select(
         *keep,
         *[F.col(shape_prefix + c) for c in columns],
         *[
-            assemble_timestamp(
-                F.col(shape_prefix + c), {k: F.col(f"__{k}_{c}") for k in _FIELDS}
+            F.expr(
+                assemble_timestamp_sql(f"`{shape_prefix + c}`", {k: f"`__{k}_{c}`" for k in _FIELDS})
             ).alias(target)
             for c, target in columns.items()
         ],
     )
-    return out
-
-
-def is_known_shape(shape: Column) -> Column:
-    return shape.isin(ALL_SHAPES)
-
-
-def parse_date(raw: Column, russian: bool = False) -> tuple[Column, Column, Column]:
-    """Trim, classify and parse one raw date cell.
-
-    Returns ``(shape, ts, malformed)`` where ``malformed`` is true for a
-    recognised shape whose value does not exist.
-    """
-    trimmed = trim_spaces(raw)
-    shape = date_shape(trimmed, russian)
-    ts = parse_shaped(trimmed, shape)
-    malformed = is_known_shape(shape) & ts.isNull()
-    return shape, ts, malformed
 
 
 def parse_plain_timestamp(raw: Column) -> tuple[Column, Column]:

@@ -160,7 +160,7 @@ def plain_timestamps(raw: DataFrame) -> DataFrame:
 def date_shape_profile(raw: DataFrame) -> DataFrame:
     """Cells per (raw date column, shape) over every record, keyless and repeated ones included."""
     cols = {
-        c: dates.date_shape(dates.trim_spaces(F.col(c)), russian=c in RUSSIAN_DATE_COLUMNS)
+        c: F.expr(dates.date_shape_sql(f"trim(`{c}`)", russian=c in RUSSIAN_DATE_COLUMNS))
         for c in DATE_COLUMNS
     }
     cells = F.array(

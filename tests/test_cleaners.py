@@ -125,7 +125,7 @@ def test_date_shapes_and_values(spark, tz):
     try:
         for russian in (True, False):
             cases = [c for c in DATE_CASES if c[1] == russian]
-            got = _eval(spark, [c[0] for c in cases], lambda c: dates.parse_date(c, russian=russian))
+            got = _eval(spark, [c[0] for c in cases], lambda c: dates.parse_date("v", russian=russian))
             for case, (shape, ts, malformed) in zip(cases, got):
                 text, _, want_shape, want_ts = case
                 assert shape == want_shape, text
