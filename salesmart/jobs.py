@@ -48,13 +48,11 @@ def running_monthly_revenue(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def agent_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
-    staged = staged_sales(spark, table_dir)
-    return reports.agent_kpis(staged, sales.sales_fact(sales.collapse_sales(staged)))
+    return reports.agent_kpis(None, sales.sales_fact_with_agents(staged_sales(spark, table_dir)))
 
 
 def high_discount_agents(spark: SparkSession, table_dir: str) -> DataFrame:
-    staged = staged_sales(spark, table_dir)
-    return reports.high_discount_agents(staged, sales.sales_fact(sales.collapse_sales(staged)))
+    return reports.high_discount_agents(None, sales.sales_fact_with_agents(staged_sales(spark, table_dir)))
 
 
 def order_date_parse_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -98,8 +96,7 @@ def refund_rate_by_product(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def chargeback_rate_by_agent(spark: SparkSession, table_dir: str) -> DataFrame:
-    staged = staged_sales(spark, table_dir)
-    return reports.chargeback_rate_by_agent(staged, sales.sales_fact(sales.collapse_sales(staged)))
+    return reports.chargeback_rate_by_agent(None, sales.sales_fact_with_agents(staged_sales(spark, table_dir)))
 
 
 def days_to_refund_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -111,8 +108,7 @@ def refund_delay_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def agent_kpis_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
-    staged = staged_sales(spark, table_dir)
-    return reports.agent_kpis_by_month(staged, sales.sales_fact(sales.collapse_sales(staged)))
+    return reports.agent_kpis_by_month(None, sales.sales_fact_with_agents(staged_sales(spark, table_dir)))
 
 
 def campaign_performance(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -306,5 +302,4 @@ def revenue_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def agent_segments(spark: SparkSession, table_dir: str) -> DataFrame:
-    staged = staged_sales(spark, table_dir)
-    return models.agent_segments(staged, sales.sales_fact(sales.collapse_sales(staged)))
+    return models.agent_segments(None, sales.sales_fact_with_agents(staged_sales(spark, table_dir)))

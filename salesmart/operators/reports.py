@@ -96,15 +96,31 @@ def distinct_pairs(staged: DataFrame) -> DataFrame:
     return staged.select("reference_id", "sales_agent_name").distinct()
 
 
-def agent_kpis(staged: DataFrame, fact: DataFrame) -> DataFrame:
+def agent_sales(fact_with_agents: DataFrame, *columns: str) -> DataFrame:
+    """One row per (sale, agent) from a fact carrying ``agent_rows``
+    (:func:`salesmart.operators.sales.sales_fact_with_agents`): the agent, its
+    staged record count ``rows`` and the requested fact columns."""
+    return fact_with_agents.select(
+        "reference_id", *columns, F.inline("agent_rows")
+    )
+
+
+def pairs_with_fact(staged: DataFrame, fact: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+    """Distinct (sale, agent) pairs with fact columns: read from ``agent_rows`` when the
+    fact carries it, otherwise the pairs of ``staged`` joined to the fact."""
+    if "agent_rows" in fact.columns:
+        return agent_sales(fact, *columns)
+    return distinct_pairs(staged).join(fact.select("reference_id", *columns), "reference_id", how)
+
+
+def agent_kpis(staged: DataFrame | None, fact: DataFrame) -> DataFrame:
     """Per agent: sales, total and mean revenue, mean discount and revenue rank.
 
-    A sale with several agents counts fully for each of them.
+    A sale with several agents counts fully for each of them. With a fact
+    carrying ``agent_rows`` no join is needed and ``staged`` may be None.
     """
-    per_sale = fact.select("reference_id", "revenue_total", "discount_amount")
     agents = (
-        distinct_pairs(staged)
-        .join(per_sale, "reference_id", "left")
+        pairs_with_fact(staged, fact, "revenue_total", "discount_amount")
         .groupBy("sales_agent_name")
         .agg(
             F.count(F.lit(1)).alias("sales_count"),
@@ -126,22 +142,24 @@ def agent_kpis(staged: DataFrame, fact: DataFrame) -> DataFrame:
     ).orderBy("revenue_rank", "sales_agent_name")
 
 
-def high_discount_agents(staged: DataFrame, fact: DataFrame) -> DataFrame:
+def high_discount_agents(staged: DataFrame | None, fact: DataFrame) -> DataFrame:
     """Agents whose mean sale discount, weighted by their staged rows, exceeds the mean over sales.
 
     Staged rows are reduced to (sale, agent) row counts before the join, so
     the weighting is exact while a hot sale key joins as one row per agent.
     The comparison is made exactly on decimal sums; the output is double.
     """
-    per_sale = fact.groupBy("reference_id").agg(F.max("discount_amount").alias("sale_discount"))
     overall = fact.agg(
         F.sum("discount_amount").cast(SUM_TYPE).alias("g_sum"),
         F.count("discount_amount").alias("g_n"),
     )
+    if "agent_rows" in fact.columns:
+        rows = agent_sales(fact, F.col("discount_amount").alias("sale_discount"))
+    else:
+        per_sale = fact.groupBy("reference_id").agg(F.max("discount_amount").alias("sale_discount"))
+        rows = sale_agent_pairs(staged).join(per_sale, "reference_id")
     agents = (
-        sale_agent_pairs(staged)
-        .join(per_sale, "reference_id")
-        .filter(F.col("sale_discount").isNotNull())
+        rows.filter(F.col("sale_discount").isNotNull())
         .groupBy("sales_agent_name")
         .agg(
             F.sum(F.col("sale_discount") * F.col("rows")).cast(SUM_TYPE).alias("a_sum"),
@@ -222,11 +240,10 @@ def refund_rate_by_product(fact: DataFrame) -> DataFrame:
     )
 
 
-def chargeback_rate_by_agent(staged: DataFrame, fact: DataFrame) -> DataFrame:
+def chargeback_rate_by_agent(staged: DataFrame | None, fact: DataFrame) -> DataFrame:
     """Share of each agent's sales with a chargeback; shared sales count for every agent."""
     per = (
-        distinct_pairs(staged)
-        .join(fact.select("reference_id", "has_chargeback"), "reference_id", "left")
+        pairs_with_fact(staged, fact, "has_chargeback")
         .groupBy("sales_agent_name")
         .agg(
             F.count(F.lit(1)).alias("sales"),
@@ -276,12 +293,12 @@ def refund_delay_quantiles(fact: DataFrame) -> DataFrame:
     return cum.groupBy("product_name").agg(F.first("refunds").alias("refunds"), *aggs)
 
 
-def agent_kpis_by_month(staged: DataFrame, fact: DataFrame) -> DataFrame:
+def agent_kpis_by_month(staged: DataFrame | None, fact: DataFrame) -> DataFrame:
     """Agent sales and revenue per Kyiv month, with the agent's revenue rank within the month."""
-    per_sale = dated_sales(fact, "reference_id", "revenue_total")
+    keep = ("agent_rows",) if "agent_rows" in fact.columns else ()
+    per_sale = dated_sales(fact, "reference_id", "revenue_total", *keep)
     per = (
-        distinct_pairs(staged)
-        .join(per_sale, "reference_id")
+        pairs_with_fact(staged, per_sale, "month_kyiv", "revenue_total", how="inner")
         .groupBy("month_kyiv", "sales_agent_name")
         .agg(
             F.count(F.lit(1)).alias("sales_count"),

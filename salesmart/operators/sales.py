@@ -63,12 +63,13 @@ def rebill_revenue(rebills: Column) -> Column:
     return F.coalesce(rebills, F.lit(0).cast(MONEY_TYPE)).cast(MONEY_TYPE)
 
 
-def sales_fact(sales: DataFrame, tz_mode: str = TZ_CORRECT) -> DataFrame:
+def sales_fact(sales: DataFrame, tz_mode: str = TZ_CORRECT, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 27-column fact: zone columns, whole days to refund and net revenue.
 
     ``tz_mode='correct'`` gives true UTC and New York times of the Kyiv wall
     times; ``'as_written'`` reproduces the reversed conversion of the original
-    models for comparison with their outputs.
+    models for comparison with their outputs. ``keep`` names extra columns
+    of ``sales`` to carry through.
     """
     if tz_mode == TZ_CORRECT:
         to_utc, to_ny = zones.kyiv_to_utc, zones.kyiv_to_new_york
@@ -89,7 +90,7 @@ def sales_fact(sales: DataFrame, tz_mode: str = TZ_CORRECT) -> DataFrame:
         "revenue_rebills_only": rebill_revenue(F.col("total_rebill_amount")),
     }
     return sales.select(
-        *[(derived[c] if c in derived else F.col(c)).alias(c) for c in FACT_COLUMNS]
+        *[(derived[c] if c in derived else F.col(c)).alias(c) for c in FACT_COLUMNS], *keep
     )
 
 
@@ -160,3 +161,35 @@ def _reference_sql():
 # The sales fact (correct zones and the reversed zones of the original models).
 # FACT_CTES holds the staged, sales and fact steps for reports to build on.
 COLLAPSED_SALES_SQL, SALES_FACT_SQL, SALES_FACT_AS_WRITTEN_SQL, FACT_CTES = _reference_sql()
+
+
+def collapse_sales_with_agents(staged: DataFrame) -> DataFrame:
+    """Per-sale rows as :func:`collapse_sales`, plus ``agent_rows``: the sale's
+    distinct agents with their staged record counts, sorted by name.
+
+    Two aggregation levels: first per (sale, agent), which spreads a hot sale
+    key over as many tasks as it has agents and combines partial results on
+    the map side, then per sale over those few rows. Reports on the
+    sale-to-agent relation read ``agent_rows`` instead of staging the
+    records a second time and joining.
+    """
+    per_agent = staged.groupBy("reference_id", "sales_agent_name").agg(
+        *[F.max(c).alias(c) for c in SALE_MAX_COLUMNS + SALE_MONEY_MAX_COLUMNS],
+        *[F.bool_or(c).alias(c) for c in SALE_ANY_COLUMNS],
+        F.count(F.lit(1)).alias("__rows"),
+    )
+    agents = F.array_sort(
+        F.collect_list(F.struct(F.col("sales_agent_name"), F.col("__rows").alias("rows")))
+    )
+    per_sale = per_agent.groupBy("reference_id").agg(
+        *[F.max(c).alias(c) for c in SALE_MAX_COLUMNS + SALE_MONEY_MAX_COLUMNS],
+        *[F.bool_or(c).alias(c) for c in SALE_ANY_COLUMNS],
+        agents.alias("agent_rows"),
+    )
+    listed = F.array_join(F.transform("agent_rows", lambda a: a["sales_agent_name"]), AGENT_LIST_SEPARATOR)
+    return per_sale.select(*SALE_COLUMNS[:-1], listed.alias("sales_agent_list"), "agent_rows")
+
+
+def sales_fact_with_agents(staged: DataFrame, tz_mode: str = TZ_CORRECT) -> DataFrame:
+    """The fact plus ``agent_rows`` (see :func:`collapse_sales_with_agents`)."""
+    return sales_fact(collapse_sales_with_agents(staged), tz_mode, keep=("agent_rows",))
