@@ -18,6 +18,7 @@ from salesmart.functions import zones
 from salesmart.operators import parsing, ranking
 from salesmart.operators.sales import FACT_CTES as _F
 from salesmart.operators.sales import with_ctes as _with
+from salesmart.session import materialise
 from salesmart.schema import RECORD_KEY, STAGED_COLUMNS
 
 # Unicode white space at either end of a text (Java regex class).
@@ -81,8 +82,11 @@ def sale_value_conflicts(staged: DataFrame) -> DataFrame:
 
 def hot_key_report(staged: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` sale keys with the most staged records and their share of all records."""
-    per_key = staged.groupBy("reference_id").agg(F.count(F.lit(1)).alias("rows"))
-    total = staged.agg(F.count(F.lit(1)).alias("__total"))
+    # Per-key counts feed both the top-k and the total; written once, read twice.
+    per_key = materialise(
+        staged.groupBy("reference_id").agg(F.count(F.lit(1)).alias("rows")), "hot_keys"
+    )
+    total = per_key.agg(F.sum("rows").alias("__total"))
     top = per_key.orderBy(F.col("rows").desc(), F.col("reference_id").asc()).limit(k)
     # The total is one row, so broadcasting it is always safe.
     return top.crossJoin(F.broadcast(total)).select(

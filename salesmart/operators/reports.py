@@ -20,6 +20,7 @@ from salesmart.operators.sales import with_ctes as _with
 from salesmart.operators import ranking
 from salesmart.operators.sales import sale_month
 from salesmart.schema import SUM_TYPE
+from salesmart.session import materialise
 
 
 def _sum_money(c: str):
@@ -148,24 +149,50 @@ def high_discount_agents(staged: DataFrame | None, fact: DataFrame) -> DataFrame
     Staged rows are reduced to (sale, agent) row counts before the join, so
     the weighting is exact while a hot sale key joins as one row per agent.
     The comparison is made exactly on decimal sums; the output is double.
+
+    With a fact carrying ``agent_rows``, agent and overall sums come from one
+    aggregation (the overall figures as the group with a NULL agent and
+    ``__all`` set), which is written once to the shared work folder and
+    split, so the fact is computed once.
     """
-    overall = fact.agg(
-        F.sum("discount_amount").cast(SUM_TYPE).alias("g_sum"),
-        F.count("discount_amount").alias("g_n"),
-    )
     if "agent_rows" in fact.columns:
-        rows = agent_sales(fact, F.col("discount_amount").alias("sale_discount"))
+        entries = F.concat(
+            F.transform(
+                "agent_rows",
+                lambda a: F.struct(
+                    F.lit(False).alias("__all"), a["sales_agent_name"].alias("sales_agent_name"), a["rows"].alias("rows")
+                ),
+            ),
+            F.array(F.struct(F.lit(True).alias("__all"), F.lit(None).cast("string").alias("sales_agent_name"), F.lit(1).cast("bigint").alias("rows"))),
+        )
+        sums = (
+            fact.filter(F.col("discount_amount").isNotNull())
+            .select(F.col("discount_amount").alias("sale_discount"), F.inline(entries))
+            .groupBy("__all", "sales_agent_name")
+            .agg(
+                F.sum(F.col("sale_discount") * F.col("rows")).cast(SUM_TYPE).alias("a_sum"),
+                F.sum("rows").alias("a_n"),
+            )
+        )
+        sums = materialise(sums, "discount_sums")
+        overall = sums.filter("__all").select(F.col("a_sum").alias("g_sum"), F.col("a_n").alias("g_n"))
+        agents = sums.filter(~F.col("__all")).drop("__all")
     else:
+        overall = fact.agg(
+            F.sum("discount_amount").cast(SUM_TYPE).alias("g_sum"),
+            F.count("discount_amount").alias("g_n"),
+        )
         per_sale = fact.groupBy("reference_id").agg(F.max("discount_amount").alias("sale_discount"))
-        rows = sale_agent_pairs(staged).join(per_sale, "reference_id")
-    agents = (
-        rows.filter(F.col("sale_discount").isNotNull())
-        .groupBy("sales_agent_name")
-        .agg(
-            F.sum(F.col("sale_discount") * F.col("rows")).cast(SUM_TYPE).alias("a_sum"),
-            F.sum("rows").alias("a_n"),
+        agents = (
+            sale_agent_pairs(staged)
+            .join(per_sale, "reference_id")
+            .filter(F.col("sale_discount").isNotNull())
+            .groupBy("sales_agent_name")
+            .agg(
+                F.sum(F.col("sale_discount") * F.col("rows")).cast(SUM_TYPE).alias("a_sum"),
+                F.sum("rows").alias("a_n"),
+            )
         )
-    )
     # The overall figures are a single row; broadcasting it is always safe.
     both = agents.crossJoin(F.broadcast(overall))
     above = both.filter(
