@@ -60,8 +60,12 @@ def refresh_sales_mart(
     p = MartPaths(out_dir)
     records, rejected = all_records(spark, table_dir)
     sinks.write_table(rejected, p.quarantine_lines)
-    sinks.write_table(staging.malformed_cells(records), p.quarantine_values)
-    sinks.write_table(staging.stage_sales(records, on_error), p.staged)
+    # Every cell is parsed once: the audit table keeps staged values, raw typed
+    # cells and malformed flags; the staged table and the quarantine come from it.
+    sinks.write_table(staging.flag_records(records), p.staged_audit)
+    audit = spark.read.parquet(p.staged_audit)
+    sinks.write_table(staging.malformed_from_flagged(audit), p.quarantine_values)
+    sinks.write_table(staging.staged_from_flagged(audit, on_error), p.staged)
     staged = sinks.publish(spark, STAGED_VIEW, p.staged)
     sinks.write_table(sales.collapse_sales(staged), p.sales)
     merged = sinks.publish(spark, SALES_VIEW, p.sales)
