@@ -86,14 +86,9 @@ def hot_key_report(staged: DataFrame, k: int = 20) -> DataFrame:
     per_key = materialise(
         staged.groupBy("reference_id").agg(F.count(F.lit(1)).alias("rows")), "hot_keys"
     )
-    total = per_key.agg(F.sum("rows").alias("__total"))
+    total = per_key.agg(F.sum("rows")).scalar()
     top = per_key.orderBy(F.col("rows").desc(), F.col("reference_id").asc()).limit(k)
-    # The total is one row, so broadcasting it is always safe.
-    return top.crossJoin(F.broadcast(total)).select(
-        "reference_id",
-        "rows",
-        (F.col("rows") / F.col("__total")).alias("share"),
-    )
+    return top.select("reference_id", "rows", (F.col("rows") / total).alias("share"))
 
 
 def reference_id_variants(raw: DataFrame) -> DataFrame:

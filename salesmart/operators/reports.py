@@ -193,14 +193,13 @@ def high_discount_agents(staged: DataFrame | None, fact: DataFrame) -> DataFrame
                 F.sum("rows").alias("a_n"),
             )
         )
-    # The overall figures are a single row; broadcasting it is always safe.
-    both = agents.crossJoin(F.broadcast(overall))
-    above = both.filter(
-        F.col("a_sum") * F.col("g_n").cast("decimal(20,0)")
-        > F.col("g_sum") * F.col("a_n").cast("decimal(20,0)")
+    # The overall figures are one row: scalar subqueries, evaluated once.
+    g_sum, g_n = overall.select("g_sum").scalar(), overall.select("g_n").scalar()
+    above = agents.filter(
+        F.col("a_sum") * g_n.cast("decimal(20,0)") > g_sum * F.col("a_n").cast("decimal(20,0)")
     )
     avg_discount = F.col("a_sum").cast("double") / F.col("a_n").cast("double")
-    global_avg = F.col("g_sum").cast("double") / F.col("g_n").cast("double")
+    global_avg = g_sum.cast("double") / g_n.cast("double")
     return above.select(
         "sales_agent_name",
         avg_discount.alias("avg_discount"),
