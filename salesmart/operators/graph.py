@@ -12,15 +12,14 @@ the lineage: a lost executor replays at most one round.
 
 from __future__ import annotations
 
+import os
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import os
-
 from salesmart.session import run_folder
 
-MAX_ROUNDS = 100
-
 
 def sale_agent_edges(pairs: DataFrame) -> DataFrame:
     """Undirected edges ``(a, b)`` linking each agent of a sale to the sale's smallest agent."""
@@ -31,10 +30,11 @@ def sale_agent_edges(pairs: DataFrame) -> DataFrame:
     return star.union(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node reachable from each node (itself included).
 
     ``nodes`` has a column ``node``; ``edges`` has ``a, b`` in both directions.
+    Rounds go on until no label changes.
     """
     spark = nodes.sparkSession
     folder = run_folder(spark, "connected_components")
@@ -45,7 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         return spark.read.parquet(path)
 
     labels = materialise(nodes.select("node").distinct().withColumn("label", F.col("node")), 0)
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         from_neighbours = edges.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), "label"
         )
@@ -60,8 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         ).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def agent_components(staged: DataFrame) -> DataFrame:
