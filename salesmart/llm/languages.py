@@ -97,7 +97,7 @@ def learn(docs: DataFrame, max_words: int = MAX_WORDS) -> LanguageModel:
     common = by_word.orderBy(F.desc("total"), "word").limit(max_words).collect()
     langs = sorted({lang for row in common for lang in row["n"]})
     words = {row["word"]: at for at, row in enumerate(common)}
-    counts = np.array([[row["n"].get(lang, 0) for lang in langs] for row in common], float).reshape(-1, len(langs))
+    counts = np.array([[row["n"].get(lang, 0) for lang in langs] for row in common], float).reshape(len(common), len(langs))
     grams: dict[str, int] = {}
     pairs = []
     for word, at in words.items():

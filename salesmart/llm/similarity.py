@@ -199,14 +199,16 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     grouped = prefixed.groupBy("n", "prefix").agg(F.min("key").alias("group"), F.max("shared").alias("shared"))
     grouped = materialise(grouped, "similarity-groups")
     members = materialise(prefixed.join(grouped.drop("shared"), ["n", "prefix"]).select("key", "group"), "similarity-members")
-    postings = grouped.select(F.explode("prefix").alias("token"), "group", "n", "shared")
+    postings = grouped.select("group", "n", "shared", F.posexplode("prefix").alias("at", "token"))
 
     # The most typical set of a shingle has the fewest shingles of its own.
     typical = postings.groupBy("token").agg(F.max(F.struct(F.col("shared") / F.col("n"), "n", "shared", "group")).alias("hub"))
     hub = {f"hub_{c}": F.col(f"hub.{c}") for c in ("n", "shared", "group")}
     reach = F.least("shared", "hub_shared")
     to_hub = postings.join(typical.withColumns(hub).drop("hub"), "token").filter((F.col("group") != F.col("hub_group")) & similar(reach, F.col("n"), F.col("hub_n")))
-    stars = to_hub.select(F.col("group").alias("a"), F.col("hub_group").alias("b")).unionByName(
+    # One comparison for each group, with the most typical of its hubs; what that leaves unconnected is joined below.
+    best = to_hub.groupBy("group").agg(F.max(F.struct(F.col("hub_shared") / F.col("hub_n"), "hub_group")).alias("hub"))
+    stars = best.select(F.col("group").alias("a"), F.col("hub.hub_group").alias("b")).unionByName(
         members.filter("key != group").select(F.col("key").alias("a"), F.col("group").alias("b"))
     )
     linked = materialise(links(stars.distinct(), sets), "similarity-links")
@@ -217,15 +219,16 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     placed = materialise(members.join(parts, F.col("key") == F.col("node")).select("key", "group", "component"), "similarity-members")
     spans = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     left = postings.join(spans, "group")
-    right = left.select("token", *(F.col(c).alias(f"{c}_b") for c in ("group", "n", "shared", "low", "high")))
+    right = left.select("token", *(F.col(c).alias(f"{c}_b") for c in ("group", "n", "shared", "at", "low", "high")))
     one = (F.col("low") == F.col("high_b")) & (F.col("high") == F.col("low_b")) & (F.col("low") == F.col("high"))
-    meet = left.join(right, "token").filter(
-        (F.col("group") <= F.col("group_b")) & ~one & similar(F.least("shared", "shared_b"), F.col("n"), F.col("n_b"))
-    )
+    # For two given sizes the prefixes can be shorter: they end where too few shingles are left to be similar.
+    needed = F.ceil((F.col("n") + F.col("n_b")) * PERCENT / (100 + PERCENT))
+    early = (F.col("shared") - F.col("at") >= needed) & (F.col("shared_b") - F.col("at_b") >= needed)
+    close = left.join(right, "token").filter((F.col("group") <= F.col("group_b")) & ~one & early)
     first = placed.select("group", F.col("key").alias("a"), F.col("component").alias("_a"))
     second = placed.select(F.col("group").alias("group_b"), F.col("key").alias("b"), F.col("component").alias("_b"))
     apart = (F.col("_a") != F.col("_b")) & ((F.col("group") != F.col("group_b")) | (F.col("a") < F.col("b")))
-    rest = meet.select("group", "group_b").distinct().join(first, "group").join(second, "group_b").filter(apart).select("a", "b")
+    rest = close.select("group", "group_b").distinct().join(first, "group").join(second, "group_b").filter(apart).select("a", "b")
     more = materialise(links(rest, sets), "similarity-links")
     return connected_components(nodes, linked.unionByName(more)) if more.head(1) else parts
 
