@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart import session
 from salesmart.operators import approx, graph, models, parsing, profiling, quality, reports, sales, staging
 from salesmart.plans import incremental, mart
-from salesmart.sources import csv_lines, tables
+from salesmart.sources import csv_lines, sinks, tables
 
 
 def raw_records(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -34,6 +34,14 @@ def sales_fact(spark: SparkSession, table_dir: str, tz_mode: str = sales.TZ_CORR
     return sales.sales_fact(collapsed_sales(spark, table_dir), tz_mode)
 
 
+def build_sales_fact(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sales fact table to ``out_dir``, replacing earlier contents, and read it back
+    (default: a new folder under ``spark.checkpoint.dir``)."""
+    out_dir = out_dir or session.run_folder(spark, "build_sales_fact")
+    sinks.write_table(sales_fact(spark, table_dir), out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def sales_fact_as_written(spark: SparkSession, table_dir: str) -> DataFrame:
     """The sales fact with the reversed zone conversion of the original models."""
     return sales_fact(spark, table_dir, sales.TZ_AS_WRITTEN)
@@ -63,8 +71,10 @@ def sample_order_date_values(spark: SparkSession, table_dir: str) -> DataFrame:
     return reports.sample_order_date_values(raw_records(spark, table_dir))
 
 
-def fact_quality_suite(spark: SparkSession, table_dir: str) -> DataFrame:
-    return quality.fact_quality_suite(sales_fact(spark, table_dir))
+def fact_quality_suite(spark: SparkSession, table_dir: str, fail_on_check: bool = False) -> DataFrame:
+    """Failures per check; with ``fail_on_check`` a failed check fails the run."""
+    results = quality.fact_quality_suite(sales_fact(spark, table_dir))
+    return quality.assert_passed(results) if fail_on_check else results
 
 
 def rules_quality_suite(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -282,7 +292,7 @@ def approx_heavy_agents(spark: SparkSession, table_dir: str) -> DataFrame:
     return approx.approx_heavy_agents(staged_sales(spark, table_dir))
 
 
-def sample_sales_by_month(spark: SparkSession, table_dir: str, seed: int = 0) -> DataFrame:
+def sample_sales_by_month(spark: SparkSession, table_dir: str, seed: int | None = None) -> DataFrame:
     return approx.sample_sales_by_month(sales_fact(spark, table_dir), seed=seed)
 
 

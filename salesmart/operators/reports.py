@@ -182,7 +182,7 @@ def high_discount_agents(staged: DataFrame | None, fact: DataFrame) -> DataFrame
             F.sum("discount_amount").cast(SUM_TYPE).alias("g_sum"),
             F.count("discount_amount").alias("g_n"),
         )
-        per_sale = fact.groupBy("reference_id").agg(F.max("discount_amount").alias("sale_discount"))
+        per_sale = fact.select("reference_id", F.col("discount_amount").alias("sale_discount"))
         agents = (
             sale_agent_pairs(staged)
             .join(per_sale, "reference_id")
@@ -460,16 +460,15 @@ AGENT_KPIS_SQL = _with(
     "FROM pairs p LEFT JOIN fact f USING (reference_id) GROUP BY p.sales_agent_name",
 )
 
-# Agents whose row-weighted mean sale discount exceeds the mean over sales.
+# Agents whose mean discount, each sale weighted by the agent's staged rows of it, exceeds the mean over sales.
 HIGH_DISCOUNT_AGENTS_SQL = _with(
-    "SELECT a.sales_agent_name, a.avg_discount, g.g AS global_avg_discount, "
-    "a.avg_discount - g.g AS diff_vs_global FROM a, g WHERE a.avg_discount > g.g "
-    "ORDER BY diff_vs_global DESC, sales_agent_name",
+    "SELECT sales_agent_name, mean AS avg_discount, overall AS global_avg_discount, mean - overall AS diff_vs_global "
+    "FROM (SELECT sales_agent_name, CAST(sum(weight * discount_amount) AS DOUBLE) / sum(weight) AS mean, "
+    "(SELECT CAST(avg(discount_amount) AS DOUBLE) FROM fact) AS overall "
+    "FROM weights NATURAL JOIN (SELECT reference_id, discount_amount FROM fact WHERE discount_amount IS NOT NULL) GROUP BY 1) "
+    "WHERE mean > overall ORDER BY diff_vs_global DESC, sales_agent_name",
     **_F,
-    per_sale="SELECT reference_id, max(discount_amount) AS d FROM fact GROUP BY reference_id",
-    g="SELECT CAST(avg(discount_amount) AS DOUBLE) AS g FROM fact",
-    a="SELECT s.sales_agent_name, CAST(avg(p.d) AS DOUBLE) AS avg_discount FROM staged s "
-    "JOIN per_sale p USING (reference_id) WHERE p.d IS NOT NULL GROUP BY s.sales_agent_name",
+    weights="SELECT reference_id, sales_agent_name, count(*) AS weight FROM staged GROUP BY 1, 2",
 )
 
 # Staged records and how many have a parsed order date.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import quality, reports, sales, staging
+from salesmart.session import materialise
 from salesmart.sources import csv_lines, sinks, tables
 from salesmart.schema import RAW_COLUMNS, RECORD_KEY
 
@@ -84,6 +85,8 @@ def export_reports(staged: DataFrame, fact: DataFrame, out_dir: str) -> DataFram
     Returns one row per report: ``report, path, rows``.
     """
     spark = fact.sparkSession
+    # Every report reads both tables, so they are computed once.
+    staged, fact = materialise(staged, "report_staged"), materialise(fact, "report_fact")
     written = []
     for name, df in (
         ("monthly_revenue_growth", reports.monthly_revenue_growth(fact)),

@@ -29,11 +29,12 @@ from salesmart.schema import EXPORT_HEADER, RAW_COLUMNS
 SEPARATOR = ";"
 BOM = "\ufeff"
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_UNQUOTED = r'[^";][^;]*'
+# Possessive repeats don't backtrack, so the length of a field or line is no limit.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_UNQUOTED = r'[^";][^;]*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED}|)"
 # A whole line of well-formed fields.
-_LINE_PATTERN = f"^{_FIELD}(?:;{_FIELD})*\\z"
+_LINE_PATTERN = f"^{_FIELD}(?:;{_FIELD})*+\\z"
 # One field with the ';' before it; the line is prefixed with ';' so every match is non-empty.
 _TOKEN_PATTERN = f';({_QUOTED}|[^;]*)'
 

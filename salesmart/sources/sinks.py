@@ -3,16 +3,13 @@
 Tables are written as Parquet with ``mode('overwrite')`` (a full refresh
 replaces earlier contents) and can be registered as temporary views so each
 layer is readable by name. Reports go out as comma-separated text with a
-header; a report small enough for one file is coalesced to one partition,
-anything else is written in parallel.
+header, in parallel or, if the caller asks for it, as a single file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-# Reports at most this many rows are written as a single CSV part file.
-SINGLE_FILE_ROWS = 1_000_000
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -29,12 +26,13 @@ def publish(spark: SparkSession, name: str, path: str) -> DataFrame:
     return df
 
 
-def export_csv(df: DataFrame, path: str, single_file_rows: int = SINGLE_FILE_ROWS) -> int:
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     """Write a report as comma-separated text with a header; returns its row count."""
-    rows = df.count()
-    out = df.coalesce(1) if rows <= single_file_rows else df
+    written = Observation()
+    counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
     (
-        out.write.mode("overwrite")
+        (counted.coalesce(1) if single_file else counted)
+        .write.mode("overwrite")
         .option("header", True)
         .option("sep", ",")
         .option("quote", '"')
@@ -42,4 +40,4 @@ def export_csv(df: DataFrame, path: str, single_file_rows: int = SINGLE_FILE_ROW
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
-    return rows
+    return written.get["rows"]

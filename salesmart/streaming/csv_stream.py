@@ -49,8 +49,11 @@ class LineLoader:
         last = self.last_batch()
         if last is not None and batch_id <= last:
             return
-        write_partition(csv_lines.header_positions(lines), self.headers_path, batch_id)
-        headers = self._read(self.headers_path).filter(F.col(BATCH) <= batch_id).drop(BATCH)
+        found = csv_lines.header_positions(lines)
+        write_partition(found, self.headers_path, batch_id)
+        # The schema is given, since the first batches may hold no header.
+        stored = self.spark.read.schema(found.withColumn(BATCH, F.lit(batch_id)).schema).parquet(self.headers_path)
+        headers = stored.filter(F.col(BATCH) <= batch_id).drop(BATCH)
         ok, bad = csv_lines.parse_with_quarantine(lines, headers)
         write_partition(ok, self.records_path, batch_id)
         write_partition(bad, self.rejected_path, batch_id)
