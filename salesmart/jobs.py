@@ -43,7 +43,7 @@ def build_sales_fact(spark: SparkSession, table_dir: str, out_dir: str | None =
 
 
 def sales_fact_as_written(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The sales fact with the reversed zone conversion of the original models."""
+    """The sales fact with the reversed zone conversion, for comparison with tables built that way."""
     return sales_fact(spark, table_dir, sales.TZ_AS_WRITTEN)
 
 
