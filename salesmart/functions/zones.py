@@ -43,12 +43,12 @@ def kyiv_to_new_york(ts: Column) -> Column:
 
 
 def kyiv_to_utc_as_written(ts: Column) -> Column:
-    """The reversed conversion of the original models: the Kyiv value read as UTC, shown in Kyiv."""
+    """The reversed conversion: the Kyiv value read as UTC, shown in Kyiv."""
     return utc_to_wall(ts, KYIV)
 
 
 def kyiv_to_new_york_as_written(ts: Column) -> Column:
-    """The reversed conversion of the original models: the previous result read as New York
+    """The reversed conversion: the previous result read as New York
     wall time and shown as UTC wall time."""
     return wall_to_utc(kyiv_to_utc_as_written(ts), NEW_YORK)
 

@@ -158,7 +158,7 @@ def _reference_sql():
 
 
 # One merged row per sale, as DuckDB SQL over ``sale_rows``.
-# The sales fact (correct zones and the reversed zones of the original models).
+# The sales fact (correct zones and reversed zones).
 # FACT_CTES holds the staged, sales and fact steps for reports to build on.
 COLLAPSED_SALES_SQL, SALES_FACT_SQL, SALES_FACT_AS_WRITTEN_SQL, FACT_CTES = _reference_sql()
 
