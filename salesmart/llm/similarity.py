@@ -189,8 +189,9 @@ def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The similar ones among ``pairs`` (``a, b``), in both directions."""
     side = lambda name: sets.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}"), F.col("tokens").alias(f"t_{name}"))
     common = F.size(F.array_intersect("t_a", "t_b"))
-    found = pairs.join(side("a"), "a").join(side("b"), "b").filter(similar(common, F.col("n_a"), F.col("n_b"))).select("a", "b")
-    return found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    found = pairs.join(side("a"), "a").join(side("b"), "b").filter(similar(common, F.col("n_a"), F.col("n_b")))
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return found.select(F.inline(both))
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
@@ -211,7 +212,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     stars = best.select(F.col("group").alias("a"), F.col("hub.hub_group").alias("b")).unionByName(
         members.filter("key != group").select(F.col("key").alias("a"), F.col("group").alias("b"))
     )
-    linked = materialise(links(stars.distinct(), sets), "similarity-links")
+    linked = materialise(links(materialise(stars.distinct(), "similarity-pairs"), sets), "similarity-links")
     nodes = members.select(F.col("key").alias("node"))
     parts = connected_components(nodes, linked)
 
@@ -229,7 +230,8 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     second = placed.select(F.col("group").alias("group_b"), F.col("key").alias("b"), F.col("component").alias("_b"))
     apart = (F.col("_a") != F.col("_b")) & ((F.col("group") != F.col("group_b")) | (F.col("a") < F.col("b")))
     rest = close.select("group", "group_b").distinct().join(first, "group").join(second, "group_b").filter(apart).select("a", "b")
-    more = materialise(links(rest, sets), "similarity-links")
+    # Stored first: otherwise the joins with the sets may be planned before pairs within a component are dropped.
+    more = materialise(links(materialise(rest, "similarity-pairs"), sets), "similarity-links")
     return connected_components(nodes, linked.unionByName(more)) if more.head(1) else parts
 
 
