@@ -232,7 +232,13 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     rest = close.select("group", "group_b").distinct().join(first, "group").join(second, "group_b").filter(apart).select("a", "b")
     # Stored first: otherwise the joins with the sets may be planned before pairs within a component are dropped.
     more = materialise(links(materialise(rest, "similarity-pairs"), sets), "similarity-links")
-    return connected_components(nodes, linked.unionByName(more)) if more.head(1) else parts
+    if not more.head(1):
+        return parts
+    # Many of these links join the same two components, so whole components are connected, not their members.
+    of = lambda name: parts.select(F.col("node").alias(name), F.col("component").alias(f"_{name}"))
+    between = more.join(of("a"), "a").join(of("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")).distinct()
+    wider = connected_components(parts.select(F.col("component").alias("node")), materialise(between, "similarity-links"))
+    return parts.join(wider.select(F.col("node").alias("component"), F.col("component").alias("_wider")), "component").select("node", F.col("_wider").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, shards: int | None = None) -> DataFrame:
