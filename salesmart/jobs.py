@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import session
-from salesmart.operators import approx, graph, models, parsing, profiling, quality, reports, sales, staging
+from salesmart.operators import (
+    approx,
+    deliveries,
+    graph,
+    history,
+    models,
+    parsing,
+    profiling,
+    quality,
+    recognition,
+    reports,
+    sales,
+    staging,
+)
 from salesmart.plans import incremental, mart
 from salesmart.sources import csv_lines, sinks, tables
 
@@ -137,6 +150,26 @@ def orders_by_local_hour(spark: SparkSession, table_dir: str) -> DataFrame:
     return reports.orders_by_local_hour(sales_fact(spark, table_dir))
 
 
+def recognised_revenue_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    return recognition.recognised_revenue_by_month(sales_fact(spark, table_dir))
+
+
+# --- The past: states of sales and restated revenue, from all delivered records ------------
+
+
+def all_staged(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Staged records of split and text exports together."""
+    return staging.stage_sales(mart.all_records(spark, table_dir)[0])
+
+
+def sale_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    return history.sale_history(all_staged(spark, table_dir), tables.export_files(spark, table_dir))
+
+
+def revenue_restatement(spark: SparkSession, table_dir: str) -> DataFrame:
+    return history.revenue_restatement(all_staged(spark, table_dir), tables.export_files(spark, table_dir))
+
+
 # --- Column cleaners, one kind at a time --------------------------------------------------
 
 
@@ -254,6 +287,19 @@ def file_load_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     return mart.file_load_audit(spark, table_dir)
 
 
+def delivery_completeness(spark: SparkSession, table_dir: str) -> DataFrame:
+    return deliveries.delivery_completeness(
+        tables.export_files(spark, table_dir),
+        tables.export_manifests(spark, table_dir),
+        raw_records(spark, table_dir),
+        tables.export_lines(spark, table_dir),
+    )
+
+
+def daily_orders_by_lateness(spark: SparkSession, table_dir: str) -> DataFrame:
+    return deliveries.daily_orders_by_lateness(staged_sales(spark, table_dir), tables.export_files(spark, table_dir))
+
+
 def refresh_sales_mart(spark: SparkSession, table_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Full refresh into ``out_dir`` (default: a new folder under ``spark.checkpoint.dir``)."""
     out_dir = out_dir or session.run_folder(spark, "refresh_sales_mart")

@@ -1,7 +1,7 @@
 """Parquet table access by logical name.
 
 A *table directory* holds one ``<name>.parquet`` per table (``sale_rows``,
-``export_lines``, ``export_files``, ``check_rules``). Reading through
+``export_lines``, ``export_files``, ``export_manifests``, ``check_rules``). Reading through
 ``spark.read.parquet`` keeps filter pushdown and column pruning at the scan.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 SALE_ROWS = "sale_rows"
 EXPORT_LINES = "export_lines"
 EXPORT_FILES = "export_files"
+EXPORT_MANIFESTS = "export_manifests"
 CHECK_RULES = "check_rules"
 
 
@@ -52,5 +53,9 @@ def export_files(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, EXPORT_FILES)
 
 
+def export_manifests(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_table(spark, table_dir, EXPORT_MANIFESTS)
+
+
 def check_rules(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, CHECK_RULES)

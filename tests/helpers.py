@@ -33,7 +33,7 @@ def rows_of(df):
 
 def duck_rows(table_dir: str, sql: str):
     con = duckdb.connect()
-    for t in ("sale_rows", "export_lines", "export_files", "check_rules"):
+    for t in ("sale_rows", "export_lines", "export_files", "export_manifests", "check_rules"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{table_dir}/{t}.parquet'")
     out = sorted((tuple(norm(x) for x in r) for r in con.sql(sql).fetchall()), key=_key)
     con.close()
