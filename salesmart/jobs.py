@@ -1,8 +1,8 @@
 """Ready-to-run jobs: each takes a session and a table directory and returns a DataFrame.
 
 These bind the operators to the tables of a table directory (see
-``salesmart.sources.tables``). They build lazy plans; nothing runs until the
-caller writes, collects or counts the result.
+``salesmart.sources.tables``). Reports build lazy plans; jobs that write tables
+or store intermediates do so when called.
 """
 
 from __future__ import annotations
@@ -37,6 +37,12 @@ def staged_sales(spark: SparkSession, table_dir: str, on_error: str = staging.ON
     return staging.stage_sales(raw_records(spark, table_dir), on_error)
 
 
+def stage_sales(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write staged records and the quarantine of malformed cells to ``out_dir`` (default: a new
+    folder under ``spark.checkpoint.dir``); return the staged records."""
+    return mart.stage_with_quarantine(raw_records(spark, table_dir), out_dir or session.run_folder(spark, "stage_sales"))
+
+
 def collapsed_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     """One merged row per sale."""
     return sales.collapse_sales(staged_sales(spark, table_dir))
@@ -85,9 +91,10 @@ def sample_order_date_values(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def fact_quality_suite(spark: SparkSession, table_dir: str, fail_on_check: bool = False) -> DataFrame:
-    """Failures per check; with ``fail_on_check`` a failed check fails the run."""
-    results = quality.fact_quality_suite(sales_fact(spark, table_dir))
-    return quality.assert_passed(results) if fail_on_check else results
+    """Failures per check. The log says whether the run passed; with ``fail_on_check`` a failed run raises."""
+    results = session.materialise(quality.fact_quality_suite(sales_fact(spark, table_dir)), "fact_checks")
+    quality.report_run(results, fail_on_check)
+    return results
 
 
 def rules_quality_suite(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -273,9 +280,10 @@ def order_export_lag_histogram(spark: SparkSession, table_dir: str) -> DataFrame
 # --- Text exports, refresh and export ---------------------------------------------------
 
 
-def load_sales_csv(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Records parsed from the raw CSV text lines."""
-    return csv_lines.parse_export_lines(tables.export_lines(spark, table_dir))
+def load_sales_csv(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the records parsed from raw CSV text lines and the quarantine of rejected lines to
+    ``out_dir`` (default: a new folder under ``spark.checkpoint.dir``); return the records."""
+    return mart.load_with_quarantine(tables.export_lines(spark, table_dir), out_dir or session.run_folder(spark, "load_sales_csv"))
 
 
 def rejected_export_lines(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import quality, reports, sales, staging
 from salesmart.session import materialise
-from salesmart.sources import csv_lines, sinks, tables
+from salesmart.sources import csv_files, csv_lines, sinks, tables
 from salesmart.schema import RAW_COLUMNS, RECORD_KEY
 
 STAGED_VIEW = "staged_sales"
@@ -44,6 +44,54 @@ def all_records(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFra
     return split.unionByName(parsed), rejected
 
 
+def stage_with_quarantine(records: DataFrame, out_dir: str, on_error: str = staging.ON_ERROR_NULL) -> DataFrame:
+    """Write the staged records to ``<out_dir>/staged`` and their malformed cells to
+    ``<out_dir>/quarantine_values``; return the staged records.
+
+    Every cell is parsed once: the audit table keeps staged values, raw typed
+    cells and malformed flags; the other two tables come from it.
+    """
+    p = MartPaths(out_dir)
+    sinks.write_table(staging.flag_records(records), p.staged_audit)
+    audit = records.sparkSession.read.parquet(p.staged_audit)
+    sinks.write_table(staging.malformed_from_flagged(audit), p.quarantine_values)
+    sinks.write_table(staging.staged_from_flagged(audit, on_error), p.staged)
+    return records.sparkSession.read.parquet(p.staged)
+
+
+def load_with_quarantine(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write parsed records to ``<out_dir>/records`` and rejected lines, with the reason, to
+    ``<out_dir>/quarantine_lines``; return the records."""
+    p = MartPaths(out_dir)
+    records, rejected = csv_lines.parse_with_quarantine(lines)
+    sinks.write_table(records, p.records)
+    sinks.write_table(rejected, p.quarantine_lines)
+    return lines.sparkSession.read.parquet(p.records)
+
+
+def refresh_from_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str, schema: str = "sales", fail_on_check: bool = False) -> DataFrame:
+    """Load every CSV export under ``csv_dir`` and save each layer as a table of ``schema``; return the fact.
+
+    The tables ``raw_sales, rejected_records, staged_sales, sales_by_reference,
+    sales_fact`` and ``sales_fact_checks`` lie under ``out_dir`` and replace earlier
+    ones. Later sessions find them by name if the cluster has a persistent catalog.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").option("path", os.path.join(out_dir, name)).saveAsTable(f"`{schema}`.{name}")
+        return spark.table(f"`{schema}`.{name}")
+
+    records, rejected = csv_files.read_sales_csv(spark, csv_dir)
+    raw = save(records, "raw_sales")
+    save(rejected, "rejected_records")
+    merged = save(sales.collapse_sales(save(staging.stage_sales(raw), STAGED_VIEW)), SALES_VIEW)
+    fact = save(sales.sales_fact(merged), FACT_VIEW)
+    checks = save(quality.fact_quality_suite(fact), CHECKS_VIEW)
+    quality.report_run(checks, fail_on_check)
+    return fact
+
+
 def refresh_sales_mart(
     spark: SparkSession,
     table_dir: str,
@@ -61,12 +109,7 @@ def refresh_sales_mart(
     p = MartPaths(out_dir)
     records, rejected = all_records(spark, table_dir)
     sinks.write_table(rejected, p.quarantine_lines)
-    # Every cell is parsed once: the audit table keeps staged values, raw typed
-    # cells and malformed flags; the staged table and the quarantine come from it.
-    sinks.write_table(staging.flag_records(records), p.staged_audit)
-    audit = spark.read.parquet(p.staged_audit)
-    sinks.write_table(staging.malformed_from_flagged(audit), p.quarantine_values)
-    sinks.write_table(staging.staged_from_flagged(audit, on_error), p.staged)
+    stage_with_quarantine(records, out_dir, on_error)
     staged = sinks.publish(spark, STAGED_VIEW, p.staged)
     sinks.write_table(sales.collapse_sales(staged), p.sales)
     merged = sinks.publish(spark, SALES_VIEW, p.sales)
@@ -74,8 +117,7 @@ def refresh_sales_mart(
     fact = sinks.publish(spark, FACT_VIEW, p.fact)
     sinks.write_table(quality.fact_quality_suite(fact), p.checks)
     checks = sinks.publish(spark, CHECKS_VIEW, p.checks)
-    if fail_on_check:
-        quality.assert_passed(checks)
+    quality.report_run(checks, fail_on_check)
     return fact
 
 

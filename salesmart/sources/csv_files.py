@@ -1,10 +1,9 @@
 """Sales exports delivered as CSV files: ``;``-separated, ``"``-quoted, with a header.
 
-Each file is read whole (``wholetext``), split into numbered lines and
-parsed by :mod:`salesmart.sources.csv_lines`, so files take the same header
-binding by name and the same quarantine as text lines stored in a table.
-A file is one task; many files load in parallel. ``file_id`` is a stable
-hash of the file path.
+Quoted fields may span lines, so each file is read by one task; many files
+load in parallel. Files may order their columns differently: each file's own
+header says where a column is. ``file_id`` is a stable hash of the file path,
+``line_no`` the number of the record in its file, the header being 1.
 """
 
 from __future__ import annotations
@@ -12,24 +11,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.sources import csv_lines
+from salesmart.schema import EXPORT_HEADER, RAW_COLUMNS
+from salesmart.sources.csv_lines import REASON_FIELD_COUNT, REASON_HEADER
+from salesmart.session import materialise
 
+BROKEN = "_broken"
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id, line_no, line, path`` for every line of the CSV files under ``path``."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value")
-    )
-    lines = files.select(
-        "path",
-        F.xxhash64("path").alias("file_id"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-    )
-    # A final newline leaves one empty trailing element; empty lines are skipped by the parser anyway.
-    return lines.select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "path")
+
+def read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """``path, file_id, at, fields, _broken`` of every record, headers included; ``at`` ascends within a file."""
+    cells = [f"c{i}" for i in range(len(RAW_COLUMNS))]
+    reader = spark.read.schema(", ".join(f"{c} string" for c in [*cells, BROKEN]))
+    options = {"sep": ";", "quote": '"', "escape": '"', "multiLine": True, "recursiveFileLookup": True, "columnNameOfCorruptRecord": BROKEN}
+    found = reader.options(**options).csv(path).withColumn("path", F.col("_metadata.file_path"))
+    return found.select("path", F.xxhash64("path").alias("file_id"), F.monotonically_increasing_id().alias("at"), F.array(*cells).alias("fields"), BROKEN)
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """All-text records and rejected lines of the CSV exports under ``path``."""
-    lines = read_lines(spark, path)
-    return csv_lines.parse_with_quarantine(lines.select("file_id", "line_no", "line"))
+    """All-text records of the CSV exports under ``path``, and what was rejected with the reason.
+
+    A file whose header doesn't name each of the 21 columns once is rejected
+    whole (one row, ``line_no`` 1); other records are rejected for their number of fields.
+    """
+    rows = materialise(read_fields(spark, path), "csv_fields")  # stored, so that ``at`` never changes
+    headers = rows.groupBy("file_id").agg(F.min(F.struct("at", "fields", BROKEN)).alias("header"))
+    names = F.transform("header.fields", lambda name: F.ltrim(name, F.lit("﻿")))
+    valid = F.col(f"header.{BROKEN}").isNull() & F.coalesce(F.array_sort(names) == F.array_sort(F.array(*map(F.lit, EXPORT_HEADER))), F.lit(False))
+    headers = headers.select("file_id", F.col("header.at").alias("first"), names.alias("names"), valid.alias("valid"))
+    known = rows.join(headers, "file_id").withColumn("line_no", (F.col("at") - F.col("first") + 1).cast("int"))
+    data = known.filter(F.col("valid") & (F.col("line_no") > 1))
+    cell = lambda name: F.try_element_at("fields", F.array_position("names", name).cast("int"))
+    records = data.filter(F.col(BROKEN).isNull()).select("file_id", "line_no", *[cell(n).alias(c) for n, c in zip(EXPORT_HEADER, RAW_COLUMNS, strict=True)])
+    rejected = known.filter(F.when(F.col("valid"), F.col(BROKEN).isNotNull()).otherwise(F.col("line_no") == 1))
+    reason = F.when(F.col("valid"), REASON_FIELD_COUNT).otherwise(REASON_HEADER)
+    return records, rejected.select("file_id", "line_no", F.coalesce(BROKEN, F.array_join("fields", ";")).alias("line"), reason.alias("reason"), "path")

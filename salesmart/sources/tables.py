@@ -27,25 +27,24 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(table_dir, name))
 
 
+# Session setting: deal raw tables out to this many partitions after the scan. Unset, the
+# scan's own splits are used; set it for tables written as a few files with one row group.
+INPUT_PARTITIONS_CONF = "salesmart.input.partitions"
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-distribute ``df`` on ``keys`` when it arrives in fewer partitions than the
-    cluster has cores (a table written as one file and one row group is read by a
-    single task). Large inputs already split into many tasks are left as they are,
-    so the extra shuffle only ever happens on small tables.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    """Distribute ``df`` on ``keys`` if the session sets ``salesmart.input.partitions``."""
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions), *keys) if partitions else df
 
 
 def sale_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Raw split export records, spread over the cluster by source line."""
+    """Raw split export records."""
     return spread(read_table(spark, table_dir, SALE_ROWS), "file_id", "line_no")
 
 
 def export_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Raw text lines, spread over the cluster by file (a file's lines stay together)."""
+    """Raw text lines of exports."""
     return spread(read_table(spark, table_dir, EXPORT_LINES), "file_id")
 
 

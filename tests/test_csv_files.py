@@ -21,7 +21,7 @@ def test_csv_files_round_trip(spark, work_dir):
     # Made-up export records, one with a ';' and a '"' inside a field.
     records = [
         ("R1", "Canada", 'Studio "Pro"; yearly', "январь 26, 2022, 8:11 PM", "$1,000.00"),
-        ("R2", None, "Notes", "2022-02-10 23:00:00", "600"),
+        ("R2", None, "Notes;\nand more", "2022-02-10 23:00:00", "600"),
     ]
     fields = ["reference_id", "country", "product_name", "order_date_kyiv", "total_amount_usd"]
     header = list(reversed(EXPORT_HEADER))
@@ -34,10 +34,12 @@ def test_csv_files_round_trip(spark, work_dir):
             cells = dict(zip(fields, rec))
             fh.write(";".join(_quote(cells.get(raw_of[h])) for h in header) + "\r\n")
         fh.write("R3;cut short\r\n")
+    with open(os.path.join(folder, "export_2.csv"), "w", encoding="utf-8") as fh:
+        fh.write(";".join([*header[:-1], header[0]]) + "\nR4" + ";" * 20 + "\n")
     ok, bad = csv_files.read_sales_csv(spark, folder)
     got = sorted(tuple(r[c] for c in fields) for r in ok.collect())
     assert got == sorted(records)
-    assert [(r.line_no, r.reason) for r in bad.collect()] == [(4, "field_count")]
+    assert [(r.line_no, r.reason) for r in bad.orderBy("path").collect()] == [(4, "field_count"), (1, "bad_header")]
 
 
 def test_export_csv_round_trip(spark, work_dir):
