@@ -42,9 +42,20 @@ BASE_RULES = [
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 ]
+
+# A private key runs to its END line, if no other BEGIN or END line comes first.
+KEY_LINE = r"[A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+TO_END = rf"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END {KEY_LINE}"
+# Without one it takes the key's own header lines and the base64 runs that follow. Line breaks may be escaped
+# or quoted, as in source code. The last run can be short; it is at most one line break away.
+GLUE = r"""(?:\\+[nrt]|[\s"'>#*|,\\])*+"""
+HEADERS = rf"(?:{GLUE}[A-Z][A-Za-z-]{{3,20}}: [^\r\n\\]*+)*+"
+LAST_RUN = r"""[\x20\t\r"']*+(?:(?:\\+r)?\\+n|\n)?[\x20\t>#"']*+[A-Za-z0-9+/]++={0,2}"""
+BASE64_RUNS = rf"{HEADERS}(?:{GLUE}[A-Za-z0-9+/]{{20,}}+={{0,2}})++(?:{LAST_RUN})?"
+
 RULES = [
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {KEY_LINE}(?:{TO_END}|{BASE64_RUNS})?"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
