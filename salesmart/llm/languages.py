@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import texts
 
-WORD = regex.compile(r"\p{L}+")
+# Longer runs of letters, as in scripts without spaces, count piece by piece.
+WORD = regex.compile(r"\p{L}{1,40}")
 # The model keeps the commonest words; the n-grams learned from them stand in for the others.
 MAX_WORDS = 60_000
-# Longer runs of letters are scored by n-grams only.
-WORD_LETTERS = 40
 LONGEST = 4
 UNKNOWN = "und"
 
@@ -40,7 +39,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             counts: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 counts[lang].update(WORD.findall(text.lower()))
-            rows = [(lang, w, n) for lang, c in counts.items() for w, n in c.items() if len(w) <= WORD_LETTERS]
+            rows = [(lang, w, n) for lang, c in counts.items() for w, n in c.items()]
             columns = list(zip(*rows, strict=True)) or [()] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)], ["lang", "word", "n"])
 
@@ -65,7 +64,7 @@ class LanguageModel:
         if word not in self.seen:
             if len(self.seen) > 200_000:
                 self.seen.clear()
-            self.seen[word] = self._backoff(f"_{word[:WORD_LETTERS]}_")
+            self.seen[word] = self._backoff(f"_{word}_")
         return self.seen[word]
 
     def _backoff(self, marked: str) -> np.ndarray:

@@ -171,6 +171,13 @@ def test_languages_of_odd_rows(spark):
     assert languages.learn(known.limit(0)).predict("the") == ("und", 0.0)
 
 
+def test_all_of_a_long_run_of_letters_counts(spark):
+    # Made up for the test: the runs differ only after their first 40 letters.
+    runs = {"aa": "x" * 40 + "abcd" * 15, "bb": "x" * 40 + "efgh" * 15}
+    model = languages.learn(spark.createDataFrame([(t, lang) for lang, t in runs.items()], "text string, lang string"))
+    assert {lang: model.predict(t)[0] for lang, t in runs.items()} == {"aa": "aa", "bb": "bb"}
+
+
 def test_empty_collections(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     folder = os.environ["TOKENIZER_DIR"]
