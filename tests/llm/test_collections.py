@@ -178,6 +178,19 @@ def test_all_of_a_long_run_of_letters_counts(spark):
     assert {lang: model.predict(t)[0] for lang, t in runs.items()} == {"aa": "aa", "bb": "bb"}
 
 
+def test_rare_languages_keep_their_words(spark, monkeypatch):
+    # Words made up for the test: one language has many common words, the other a few rare ones of the same letters.
+    large, small = prose(1, 300), prose(2, 40)
+    known = spark.createDataFrame([(" ".join(large * 5), "aa"), (" ".join(small), "bb")], "text string, lang string")
+    rows = [(1, " ".join(small[:20])), (2, " ".join(large[:20])), (3, " ".join(w + "x" for w in small[:20])), (3, small[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    results = []
+    for held in (50, 10_000):
+        monkeypatch.setattr(languages, "COMMON", held)
+        results.append(sorted((r.doc_id, r.lang_pred, round(r.score, 6)) for r in languages.predict(docs, languages.learn(known)).collect()))
+    assert results[0] == results[1] and [r[:2] for r in results[0]] == [(1, "bb"), (2, "aa"), (3, "bb"), (3, "bb")]
+
+
 def test_empty_collections(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     folder = os.environ["TOKENIZER_DIR"]
