@@ -1,7 +1,7 @@
 """Document fingerprints that add up: a homomorphic multiset hash of paragraphs.
 
 Each paragraph hashes to ``WIDTH`` bits. A document's vector counts, per bit,
-the paragraphs that have it set, less those that don't, modulo ``2**12``. The
+the paragraphs that have it set, less those that don't, modulo ``2**32``. The
 order of paragraphs doesn't matter, and inserting or deleting a paragraph adds
 or subtracts its own vector. As the bits act as random signs, the cosine of
 two vectors estimates the share of paragraphs that two documents have in common.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import texts
 
 WIDTH = 128
-MODULUS = 1 << 12
+MODULUS = 1 << 32
 # Two bits are counted in the halves of one sum.
 HALF = 32
 PARTS = r"\n+|(?<=[.!?])\x20+"
@@ -53,17 +53,17 @@ def _residue(value: Column) -> Column:
 
 
 def with_hex(vectors: DataFrame) -> DataFrame:
-    digits = F.transform("vector", lambda v: F.lpad(F.hex(F.pmod(v, F.lit(MODULUS))), 3, "0"))
+    digits = F.transform("vector", lambda v: F.lpad(F.hex(F.pmod(v, F.lit(MODULUS))), 8, "0"))
     return vectors.withColumn("fingerprint", F.array_join(digits, ""))
 
 
 def combine(a: Column, b: Column, sign: int = 1) -> Column:
     """The vector of two texts put together, or with ``sign=-1`` of ``a`` without the paragraphs of ``b``."""
-    return F.zip_with(a, b, lambda x, y: _residue(x + sign * y))
+    return F.zip_with(a, b, lambda x, y: _residue(x.cast("long") + sign * y))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Cosine of two vectors, from 0 to 1; equal vectors have 1, an empty text and another text 0."""
-    dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda u, v: (u * v).cast("double")), F.lit(0.0), lambda s, v: s + v)
+    dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda u, v: u.cast("double") * v), F.lit(0.0), lambda s, v: s + v)
     cosine = F.try_divide(dot(a, b), F.sqrt(dot(a, a) * dot(b, b)))
     return F.when(a == b, F.lit(1.0)).otherwise(F.least(F.greatest(F.coalesce(cosine, F.lit(0.0)), F.lit(0.0)), F.lit(1.0)))

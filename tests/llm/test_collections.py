@@ -154,6 +154,16 @@ def test_fingerprints_add_up(spark):
     assert r["sum"] == got[1].vector and r["same"] == 1.0 and 0 <= r["far"] < 0.5
 
 
+def test_fingerprints_of_many_equal_lines(spark):
+    rows = [(f"{line}{n}", f"{line} line.\n" * n) for line in ("one", "another") for n in (2048, 3000, 4096)]
+    rows += [("half", "one line.\n" * 1500 + "another line.\n" * 1500), ("empty", "")]
+    table = fingerprints.fingerprint(spark.createDataFrame(rows, "id string, text string"), ["id"])
+    assert table.select("fingerprint").distinct().count() == len(rows)
+    pair = table.filter("id = 'one3000'").select(F.col("vector").alias("x")).crossJoin(table.filter("id = 'half'").select(F.col("vector").alias("y")))
+    r = pair.select(fingerprints.likeness(F.col("x"), F.col("y")).alias("near"), fingerprints.combine(F.col("x"), F.col("x"), -1).alias("none")).head()
+    assert r.near > 0.5 and set(r.none) == {0}
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = languages.predict(docs.filter(languages.held_out()), languages.learn(docs.filter(~languages.held_out())))
