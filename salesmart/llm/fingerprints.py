@@ -6,7 +6,8 @@ order of paragraphs doesn't matter, and inserting or deleting a paragraph adds
 or subtracts its own vector. As the bits act as random signs, the cosine of
 two vectors estimates the share of paragraphs that two documents have in common.
 
-Long paragraphs count by sentence, so that an edit touches only its own part.
+Paragraphs count by sentence, and sentences in parts that end between certain
+letters, so that an edit touches only the parts around it.
 Null and empty texts have the zero vector, and are alike only to each other.
 Rows may repeat: every row of the input gives one row.
 """
@@ -23,7 +24,10 @@ WIDTH = 128
 MODULUS = 1 << 32
 # Two bits are counted in the halves of one sum.
 HALF = 32
-PARTS = r"\n+|(?<=[.!?])\x20+"
+PARTS = r"\n+|(?<=[.!?])\x20+|(?<=[dhlnry])\x20+(?=[a-hA-H])"
+# Parts without such an end, as in repeated words or scripts without spaces, are cut after a few words.
+LONG = 80
+PIECES = r"(?:[^\x20]{1,40}+\x20*+){1,8}+|\x20++"
 
 
 def fingerprint(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -32,7 +36,8 @@ def fingerprint(docs: DataFrame, keys: list[str], text: str = "text") -> DataFra
     ``keys`` must name a row uniquely. The parts of a text are counted where
     it is read, so one small row per document is shuffled.
     """
-    parts = F.array_remove(F.split(texts.whole_text(text), PARTS), "")
+    pieces = lambda part: F.when(F.length(part) > LONG, F.regexp_extract_all(part, F.lit(PIECES), F.lit(0))).otherwise(F.array(part))
+    parts = F.array_remove(F.flatten(F.transform(F.split(texts.whole_text(text), PARTS), pieces)), "")
     exploded = docs.select(*keys, F.explode_outer(parts).alias("_part"))
     hashed = exploded.select(*keys, "_part", *(F.xxhash64("_part", F.lit(seed)).alias(f"_h{seed}") for seed in range(WIDTH // 64)))
     pair = (1 << HALF) | 1

@@ -164,6 +164,19 @@ def test_fingerprints_of_many_equal_lines(spark):
     assert r.near > 0.5 and set(r.none) == {0}
 
 
+def test_edits_of_texts_without_sentences_stay_local(spark):
+    words = prose(4, 400)
+    for k, (text, edited) in enumerate([
+        (" ".join(words), " ".join([*words[:200], *prose(5, 200)])),
+        (" ".join(words), " ".join(["new", *words])),
+        ("word " * 400, "word " * 200 + " ".join(prose(5, 200))),
+        ("".join(words), "".join([*words[:200], *prose(5, 200)])),
+    ]):
+        table = fingerprints.fingerprint(spark.createDataFrame([(0, text), (1, edited)], "id int, text string"), ["id"])
+        x, y = (table.filter(f"id = {i}").select(F.col("vector").alias(n)) for i, n in enumerate("xy"))
+        assert x.crossJoin(y).select(fingerprints.likeness(F.col("x"), F.col("y"))).head()[0] > 0.3, k
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = languages.predict(docs.filter(languages.held_out()), languages.learn(docs.filter(~languages.held_out())))
