@@ -259,12 +259,17 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, shards: int | None = No
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near duplicates: of each component the document with the smallest id stays.
+    """``docs`` without the near duplicates: of each component the row with the smallest id stays.
 
-    Documents without words stay, and so do rows without an id.
+    Documents without words stay. Rows are told apart by a key of their own, so ids may be
+    null or repeat; a row without an id stays only if no other row of its component has one.
     """
-    classes = near_duplicates(docs).filter("component_id != doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(materialise(classes, "near-duplicates"), F.col("doc_id") == F.col("_copy"), "left_anti")
+    # Stored with their keys, which would change if the rows were read in another order.
+    rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "similarity-rows")
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row"))
+    stay = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(materialise(stay, "near-duplicates"), "_row", "left_semi").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -62,6 +62,13 @@ def test_components_match_all_pairs(spark, copies):
     assert kept == {i for i in sets if root(i) == i}
 
 
+def test_copies_go_whatever_their_ids(spark):
+    a, b, c = (" ".join(prose(k, 40)) for k in (1, 2, 3))
+    rows = [(None, a), (None, a), (7, b), (7, b), (7, c), (3, c), (None, b + " more"), (None, None)]
+    kept = similarity.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(None, a), (7, b), (3, c), (None, None)} and len(kept) == 4
+
+
 def test_words_of_long_texts(monkeypatch):
     text = " ".join(prose(1, 500)) + " " + "x" * 300 + "\tEnd"
     whole = similarity.word_hashes(text.encode())
