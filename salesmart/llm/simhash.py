@@ -9,8 +9,9 @@ two fingerprints share a variant exactly when they differ in at most ``RADIUS``
 bits. Variants are dealt to shards by the parities of groups of bits, so all
 variants of one fingerprint lie in few shards: the fingerprint travels once to
 each of those, which lists its own variants there and sorts them. All that
-meet in one variant are similar to each other, so each is linked with the
-smallest of them only, and no family of copies emits all its pairs.
+meet in one variant are similar to each other, so each is compared with the
+smallest of them only, and a shard returns one link per fingerprint, to the
+smallest that it reaches there. So no family of copies emits all its pairs.
 
 Null texts and texts without words have the fingerprint zero, which links like
 any other. Rows without an id belong to the component of their fingerprint but
@@ -112,8 +113,25 @@ def _numbers(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([*parts, np.zeros(0, np.uint64)])
 
 
+def similar(bits: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    near = np.bitwise_count(bits[a] ^ bits[b]) <= RADIUS
+    return a[near], b[near]
+
+
+def reach(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` places the smallest one that it reaches over the links ``a``-``b``."""
+    least = np.arange(size)
+    while True:
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+        np.minimum.at(least, b, before[a])
+        least = least[least]
+        if (least == before).all():
+            return least
+
+
 def meetings(distinct: DataFrame, groups: int) -> DataFrame:
-    """``a, b``: fingerprints of ``distinct`` (one column, ``bits``) linked with the smallest that shares a variant."""
+    """``a, b``: fingerprints of ``distinct`` (one column, ``bits``) with the smallest that they reach within a shard."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, starts = flips(groups)
@@ -143,9 +161,10 @@ def meetings(distinct: DataFrame, groups: int) -> DataFrame:
         variant, owner = variant[order], owner[order]
         new = np.flatnonzero(np.concatenate([[True], variant[1:] != variant[:-1]]))
         least = np.repeat(np.minimum.reduceat(owner, new), np.diff([*new, len(owner)]))
-        met = owner != least
-        pairs = np.unique(owner[met].astype(np.int64) << 32 | least[met])
-        return pa.table({"a": bits[pairs >> 32].view(np.int64), "b": bits[pairs & (2**32 - 1)].view(np.int64)})
+        pairs = np.unique(owner.astype(np.int64) << 32 | least)
+        reached = reach(len(bits), *similar(bits, pairs >> 32, pairs & (2**32 - 1)))
+        linked = np.flatnonzero(reached != np.arange(len(bits)))
+        return pa.table({"a": bits[linked].view(np.int64), "b": bits[reached[linked]].view(np.int64)})
 
     return distinct.mapInArrow(send, "shard int, packed binary").groupBy("shard").applyInArrow(meet, "a bigint, b bigint")
 
@@ -157,10 +176,9 @@ def group_count(distinct: int) -> int:
 
 
 def linked(distinct: DataFrame, groups: int | None = None) -> DataFrame:
-    """``a, b``, in both directions: links that connect all fingerprints at most ``RADIUS`` bits apart."""
+    """``a, b``, in both directions: pairs that connect just what links of at most ``RADIUS`` bits connect."""
     met = meetings(distinct, groups or group_count(distinct.count())).distinct()
-    near = met.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= RADIUS)
-    return near.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    return met.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, groups: int | None = None) -> DataFrame:

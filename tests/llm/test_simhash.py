@@ -47,7 +47,7 @@ def test_links_match_all_pairs(spark):
     want = classes(prints)
     for groups in (4, 7):
         got = [(int(np.int64(r.a).view(np.uint64)), int(np.int64(r.b).view(np.uint64))) for r in simhash.linked(table, groups).collect()]
-        assert all((a ^ b).bit_count() <= 4 and a != b for a, b in got)
+        assert all(a != b for a, b in got) and len(got) < 40 * len(prints)
         reached = {p: p for p in prints}
         for _ in prints:
             for a, b in got:
