@@ -69,6 +69,24 @@ def load_with_quarantine(lines: DataFrame, out_dir: str) -> DataFrame:
     return lines.sparkSession.read.parquet(p.records)
 
 
+def save_table(df: DataFrame, schema: str, name: str, out_dir: str) -> DataFrame:
+    """Save ``df`` under ``out_dir`` as table ``name`` of ``schema``, replacing earlier contents, and read it back."""
+    spark = df.sparkSession
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    df.write.mode("overwrite").option("path", os.path.join(out_dir, name)).saveAsTable(f"`{schema}`.{name}")
+    return spark.table(f"`{schema}`.{name}")
+
+
+def load_csv(spark: SparkSession, csv_path: str, out_dir: str, schema: str = "sales") -> DataFrame:
+    """Load a CSV file, or all under a folder, into the table ``raw_sales`` of ``schema`` and return it.
+
+    What can't be loaded goes to ``rejected_records``, with the reason. A large file is read by all workers.
+    """
+    records, rejected = csv_files.read_sales_csv(spark, csv_path)
+    save_table(rejected, schema, "rejected_records", out_dir)
+    return save_table(records, schema, "raw_sales", out_dir)
+
+
 def refresh_from_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str, schema: str = "sales", fail_on_check: bool = False) -> DataFrame:
     """Load every CSV export under ``csv_dir`` and save each layer as a table of ``schema``; return the fact.
 
@@ -76,15 +94,8 @@ def refresh_from_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str, sch
     sales_fact`` and ``sales_fact_checks`` lie under ``out_dir`` and replace earlier
     ones. Later sessions find them by name if the cluster has a persistent catalog.
     """
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-
-    def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").option("path", os.path.join(out_dir, name)).saveAsTable(f"`{schema}`.{name}")
-        return spark.table(f"`{schema}`.{name}")
-
-    records, rejected = csv_files.read_sales_csv(spark, csv_dir)
-    raw = save(records, "raw_sales")
-    save(rejected, "rejected_records")
+    save = lambda df, name: save_table(df, schema, name, out_dir)
+    raw = load_csv(spark, csv_dir, out_dir, schema)
     merged = save(sales.collapse_sales(save(staging.stage_sales(raw), STAGED_VIEW)), SALES_VIEW)
     fact = save(sales.sales_fact(merged), FACT_VIEW)
     checks = save(quality.fact_quality_suite(fact), CHECKS_VIEW)
