@@ -331,6 +331,16 @@ def incremental_fact_refresh(
     return incremental.incremental_refresh(spark, table_dir, state_dir, files_per_batch)
 
 
+def withdraw_export_file(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The fact without the files that arrived truncated: all files are applied to the state in
+    ``state_dir`` (default: a new folder under ``spark.checkpoint.dir``), then those are withdrawn."""
+    state = incremental.IncrementalFact(spark, state_dir or session.run_folder(spark, "withdraw_export_file"))
+    if state.last_batch() is None:
+        state.apply(0, mart.all_records(spark, table_dir)[0])
+    state.withdraw(delivery_completeness(spark, table_dir).filter("status = 'truncated'"))
+    return state.fact()
+
+
 # --- Approximate, sampled, graph and learned views ----------------------------------------
 
 

@@ -30,11 +30,6 @@ TZ_AS_WRITTEN = "as_written"
 AGENT_LIST_SEPARATOR = ", "
 
 
-def agent_list(agent: Column) -> Column:
-    """Aggregate: distinct agent names in ascending code-point order, joined by ', '."""
-    return F.array_join(F.array_sort(F.collect_set(agent)), AGENT_LIST_SEPARATOR)
-
-
 def collapse_sales(staged: DataFrame) -> DataFrame:
     """One row per distinct ``reference_id`` (exact text).
 
@@ -42,13 +37,28 @@ def collapse_sales(staged: DataFrame) -> DataFrame:
     column by column; flags are true if any record is true, else false if any
     is false, else NULL; ``sales_agent_list`` lists the distinct agents.
     """
+    return with_agent_list(merge_sales(staged))
+
+
+def merge_sales(staged: DataFrame, *keys: str) -> DataFrame:
+    """One row per ``keys`` and ``reference_id``, merged as :func:`collapse_sales` does, with ``agents``, the sorted distinct names."""
     aggs = (
         [F.max(c).alias(c) for c in SALE_MAX_COLUMNS]
         + [F.bool_or(c).alias(c) for c in SALE_ANY_COLUMNS]
         + [F.max(c).alias(c) for c in SALE_MONEY_MAX_COLUMNS]
-        + [agent_list(F.col("sales_agent_name")).alias("sales_agent_list")]
+        + [F.array_sort(F.collect_set("sales_agent_name")).alias("agents")]
     )
-    return staged.groupBy("reference_id").agg(*aggs).select(*SALE_COLUMNS)
+    return staged.groupBy(*keys, "reference_id").agg(*aggs)
+
+
+def merge_again(merged: DataFrame) -> DataFrame:
+    """One row per ``reference_id`` of several rows that :func:`merge_sales` gave for it."""
+    return merge_sales(merged.withColumn("sales_agent_name", F.explode_outer("agents")))
+
+
+def with_agent_list(merged: DataFrame) -> DataFrame:
+    """Merged sales with the agents as one text, joined by ', '."""
+    return merged.withColumn("sales_agent_list", F.array_join("agents", AGENT_LIST_SEPARATOR)).select(*SALE_COLUMNS)
 
 
 def net_revenue(total: Column, rebills: Column, returned: Column) -> Column:

@@ -53,8 +53,7 @@ def test_batches_without_keys_and_repeated_batches(spark):
     state.apply(2, spark.createDataFrame([record(4, 2, ""), record(4, 3, "lost3")], RAW_SCHEMA))
     state.apply(3, spark.createDataFrame([record(5, 2, "")], RAW_SCHEMA))
     assert {r.reference_id for r in state.fact().collect()} == {"kept", "lost3"}
-    staged = spark.read.parquet(state.staged_path)
-    assert {r.reference_id for r in staged.collect()} == {"kept", "lost3"}
+    assert {r.reference_id for r in state.staged().collect()} == {"kept", "lost3"}
 
 
 def test_first_lines_without_header(spark):
