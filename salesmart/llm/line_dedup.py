@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import texts
+from salesmart.llm.membership import split_listed
 from salesmart.session import materialise
 
 MIN_CHARS, MIN_DOCS = 40, 5
@@ -185,7 +186,10 @@ def drop_repeated_lines(docs: DataFrame, shards: int | None = None) -> DataFrame
     keepers = dict(zip(common["hash"].tolist(), common["doc_id"].tolist(), strict=True))
     dropped = probe(blocks, index, common, shards).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("hash").alias("_drop"))
     listed = materialise(dropped, "dropped-lines")
-    joined = docs.join(listed, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_id"), "left").drop("_id")
+    # Few documents lose such lines, and only their texts are shuffled.
+    own_id = F.coalesce("doc_id", F.lit(NO_ID))
+    maybe, rest = split_listed(docs, own_id, listed.select("_id"))
+    joined = maybe.join(listed, own_id == F.col("_id"), "left").drop("_id").unionByName(rest.withColumn("_drop", F.lit(None).cast("array<bigint>")))
 
     names = docs.columns
 

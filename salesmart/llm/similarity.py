@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import texts
+from salesmart.llm.membership import split_listed
 from salesmart.operators.graph import connected_components
 from salesmart.session import materialise
 
@@ -37,6 +38,9 @@ WORDS = 5
 PERCENT = 75
 BLOCK_DOCS = 500
 PART_BYTES = 1 << 20
+# Shingles that a shard compares, about; their number decides how many shards there are.
+SHARD_SHINGLES = 1 << 21
+COUNT = np.dtype([("key", "<i8"), ("times", "<u4")])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -145,10 +149,23 @@ def shared_shingles(docs: DataFrame, words: int, shards: int) -> DataFrame:
         pairs = np.unique(pairs[order[same[1:] | same[:-1]]])  # shingles sent more than once, once for each set
         same = np.concatenate([[False], pairs["token"][1:] == pairs["token"][:-1], [False]])
         keys, times = np.unique(pairs["key"][same[1:] | same[:-1]], return_counts=True)
-        return pa.table({"key": keys, "shared": times.astype(np.int64)})
+        # Counts of one set come from many shards, so they go packed to the shard that the set's key names.
+        found = np.empty(len(keys), COUNT)
+        found["key"], found["times"] = keys, times
+        to = (keys % shards).astype(np.int32)
+        order = np.argsort(to, kind="stable")
+        target, starts = np.unique(to[order], return_index=True)
+        packed = [part.tobytes() for part in np.split(found[order], starts[1:])][: len(target)]
+        return pa.table([pa.array(target, pa.int32()), pa.array(packed, pa.binary())], ["shard", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        found = np.sort(np.concatenate([np.frombuffer(p, COUNT) for p in table["counts"].to_pylist()]), order="key")
+        keys, starts = np.unique(found["key"], return_index=True)
+        return pa.table({"key": keys, "shared": np.add.reduceat(found["times"].astype(np.int64), starts)})
 
     sent = docs.select("text").mapInArrow(send, "shard int, keys binary, tokens binary, docs binary")
-    return sent.groupBy("shard").applyInArrow(count, "key bigint, shared bigint").groupBy("key").agg(F.sum("shared").alias("shared"))
+    counted = sent.groupBy("shard").applyInArrow(count, "shard int, counts binary")
+    return counted.groupBy("shard").applyInArrow(add, "key bigint, shared bigint")
 
 
 def least_overlap(n: Column) -> Column:
@@ -244,10 +261,10 @@ def similar_sets(sets: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, words: int = WORDS, shards: int | None = None) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row; ``component_id`` is the smallest id reachable by links.
 
-    ``shards`` defaults to the number of shuffle partitions.
+    ``shards`` defaults to as many as keep each to some two million shingles.
     """
-    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = materialise(shingle_sets(docs, words), "shingle-sets")
+    shards = shards or 1 + (sets.agg(F.sum("n")).first()[0] or 0) // SHARD_SHINGLES
     joined = similar_sets(candidate_sets(docs, sets, words, shards))
     # One row per distinct set, with the smallest id that has it, then the smallest in its component.
     smallest = sets.filter("n > 0").groupBy("key").agg(F.min("doc_id").alias("_first")).join(joined, F.col("key") == F.col("node"), "left")
@@ -264,12 +281,21 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Documents without words stay. Rows are told apart by a key of their own, so ids may be
     null or repeat; a row without an id stays only if no other row of its component has one.
     """
-    # Stored with their keys, which would change if the rows were read in another order.
-    rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "similarity-rows")
-    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row"))
-    stay = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(materialise(stay, "near-duplicates"), "_row", "left_semi").select(*docs.columns)
+    # A key made of the row itself, so that no copy of the texts is needed to tell rows apart.
+    rows = docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", texts.whole_text()))
+    classes = materialise(near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).filter("n_shingles > 0"), "row-classes")
+    grouped = classes.groupBy(F.col("doc_id").alias("_row"), "component_id").count()
+    named = grouped.join(rows.select("_row", "doc_id").distinct(), "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    stay = named.groupBy("component_id").agg(F.min(order)["_row"].alias("_first"))
+    # Few rows go; of those that stay, only equal ones need attention.
+    stays = F.col("_row") == F.col("_first")
+    listed = named.join(stay, "component_id").filter(~stays | (F.col("count") > 1)).select(F.col("_row").alias("_listed"), stays.alias("_stays"))
+    listed = materialise(listed, "near-duplicates")
+    maybe, rest = split_listed(rows, F.col("_row"), listed.select("_listed"))
+    found = maybe.join(listed, F.col("_row") == F.col("_listed"), "left")
+    others, equal = found.filter("_stays IS NULL"), found.filter("_stays").dropDuplicates(["_row"])
+    return rest.unionByName(others.select(*rows.columns)).unionByName(equal.select(*rows.columns)).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, table_dir: str) -> DataFrame:

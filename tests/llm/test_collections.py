@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm import byte_bpe, fingerprints, languages, line_dedup, packing, similarity
+from salesmart.llm.membership import split_listed
 
 
 def prose(seed: int, n: int) -> list[str]:
@@ -88,6 +89,31 @@ def test_lines_match_plain_rule(spark):
     assert got[None, 1].text == "" and got[None, 1].n_chars == 0
 
 
+def test_lines_match_brute_force(spark):
+    """Digests of what stays, on made-up documents that share lines of all lengths."""
+    draw = random.Random(8)
+    pool = [" " * draw.randrange(3) + "x" * draw.choice([5, 39, 40, 60]) + str(k % 25) for k in range(60)] + ["", "\t"]
+    rows = [(k, "\n".join(draw.choices(pool, k=draw.randrange(9)))) for k in range(150)]
+    key = lambda line: "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in line.strip(" \t\n\v\f\r"))
+    held = defaultdict(set)
+    for i, text in rows:
+        for line in text.split("\n"):
+            held[key(line)].add(i)
+    drops = lambda i, line: len(key(line)) >= 40 and len(held[key(line)]) >= 5 and i != max(held[key(line)])
+    want = {i: "\n".join(line for line in text.split("\n") if not drops(i, line)) for i, text in rows}
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == want and sum(r._dropped > 0 for r in got) > 20
+
+
+def test_listed_rows_are_never_missed(spark):
+    rows = spark.range(50_000)
+    maybe, rest = split_listed(rows, F.col("id"), rows.filter("id % 7 = 0"))
+    assert rest.filter("id % 7 = 0").count() == 0
+    assert maybe.count() + rest.count() == 50_000 and maybe.count() < 7200
+    nothing, all_rows = split_listed(rows, F.col("id"), rows.limit(0))
+    assert nothing.count() == 0 and all_rows.count() == 50_000
+
+
 def test_perfect_hash_numbers_every_line():
     hashes = np.unique(np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64))
     sizes, bits = line_dedup.PerfectHash.build(hashes).packed()
