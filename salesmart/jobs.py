@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart import session
 from salesmart.operators import (
     approx,
+    change_points,
     deliveries,
     graph,
     history,
@@ -23,6 +24,7 @@ from salesmart.operators import (
     reports,
     sales,
     staging,
+    survival,
 )
 from salesmart.plans import incremental, mart
 from salesmart.sources import csv_lines, sinks, tables
@@ -161,6 +163,18 @@ def recognised_revenue_by_month(spark: SparkSession, table_dir: str) -> DataFram
     return recognition.recognised_revenue_by_month(sales_fact(spark, table_dir))
 
 
+def revenue_cube(spark: SparkSession, table_dir: str) -> DataFrame:
+    return reports.revenue_cube(sales_fact(spark, table_dir))
+
+
+def subscription_survival(spark: SparkSession, table_dir: str) -> DataFrame:
+    return survival.subscription_survival(sales_fact(spark, table_dir), tables.export_files(spark, table_dir))
+
+
+def revenue_change_points(spark: SparkSession, table_dir: str) -> DataFrame:
+    return change_points.revenue_change_points(sales_fact(spark, table_dir))
+
+
 # --- The past: states of sales and restated revenue, from all delivered records ------------
 
 

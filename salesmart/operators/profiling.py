@@ -106,7 +106,7 @@ def reference_id_variants(raw: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def _name_key(names: pd.Series) -> pd.Series:
+def agent_name_key(names: pd.Series) -> pd.Series:
     """Trim white space, normalise to NFC and lower-case, by Unicode rules."""
     return names.map(
         lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).lower()
@@ -120,7 +120,7 @@ def agent_name_variants(staged: DataFrame) -> DataFrame:
     distinct names pass through the (vectorised) normalisation.
     """
     per_name = staged.groupBy("sales_agent_name").agg(F.count(F.lit(1)).alias("n"))
-    keyed = per_name.withColumn("name_key", _name_key(F.col("sales_agent_name")))
+    keyed = per_name.withColumn("name_key", agent_name_key(F.col("sales_agent_name")))
     grouped = keyed.groupBy("name_key").agg(
         F.array_sort(F.collect_list("sales_agent_name")).alias("variants"),
         F.sum("n").cast("bigint").alias("rows"),

@@ -34,6 +34,22 @@ def _ratio(num, den):
     )
 
 
+CUBE = ["month_kyiv", "country", "product_name", "source"]
+
+
+def revenue_cube(fact: DataFrame) -> DataFrame:
+    """Sales and net revenue with every subtotal by month, country, product and source.
+
+    ``grouped_by`` names the columns that a row is grouped by; the others are null, as is the month of
+    undated sales. Sales are first added up by all four, so the 16 groupings go over those sums only.
+    """
+    sums = lambda count: (count.alias("sales"), _sum_money("revenue_total").alias("revenue_total"))
+    finest = fact.select(sale_month(fact).alias("month_kyiv"), *CUBE[1:], "revenue_total").groupBy(*CUBE).agg(*sums(F.count(F.lit(1))))
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
+    cube = finest.cube(*CUBE).agg(names.alias("grouped_by"), F.count(F.lit(1)).alias("_groups"), *sums(F.sum("sales")))
+    return cube.filter("_groups > 0").select("grouped_by", *CUBE, "sales", "revenue_total")
+
+
 def dated_sales(fact: DataFrame, *columns: str) -> DataFrame:
     """Fact rows with ``month_kyiv`` (order month, else subscription-start month); undated sales dropped."""
     return fact.select(sale_month(fact).alias("month_kyiv"), *columns).filter(
@@ -593,3 +609,13 @@ ORDERS_BY_LOCAL_HOUR_SQL = _with(
     "UNION ALL SELECT 'New York', hour(order_ts_ny) FROM fact WHERE order_ts_kyiv IS NOT NULL) GROUP BY 1, 2",
     **_F,
 )
+
+# Every subtotal of sales and revenue.
+REVENUE_CUBE_SQL = _with(
+    "SELECT concat_ws(',', CASE grouping(month_kyiv) WHEN 0 THEN 'month_kyiv' END, CASE grouping(country) WHEN 0 THEN 'country' END, "
+    "CASE grouping(product_name) WHEN 0 THEN 'product_name' END, CASE grouping(source) WHEN 0 THEN 'source' END) AS grouped_by, "
+    "month_kyiv, country, product_name, source, count(*) AS sales, CAST(sum(revenue_total) AS DECIMAL(38,4)) AS revenue_total "
+    "FROM (SELECT date_trunc('month', coalesce(order_ts_kyiv, subscription_start_ts_kyiv)) AS month_kyiv, country, product_name, source, revenue_total FROM fact) "
+    "GROUP BY CUBE (month_kyiv, country, product_name, source) HAVING count(*) > 0",
+    **_F,
+)
