@@ -9,13 +9,16 @@ from salesmart.functions import dates
 from salesmart.operators.sales import FACT_CTES, with_ctes
 from salesmart.schema import SUM_TYPE
 
+LAST_YEAR = 9999
+
 
 def recognised_revenue_by_month(fact: DataFrame) -> DataFrame:
     """Per month: sales with a share in it, revenue recognised, and revenue those sales still defer.
 
     A sale's net revenue is split evenly over its subscription months, cut to
     four decimal places, and the last month takes the rest. Sales are summed by
-    first month and length before they are spread over months.
+    first month and length before they are spread over months. Months after the
+    year 9999 aren't shown: what a longer subscription would earn then stays deferred.
     """
     start = dates.month_start(F.col("subscription_start_ts_kyiv"), F.col("order_ts_kyiv"))
     months = F.greatest(F.coalesce("subscription_duration_months", F.lit(1)), F.lit(1))
@@ -27,7 +30,8 @@ def recognised_revenue_by_month(fact: DataFrame) -> DataFrame:
         .groupBy("start", "months")
         .agg(F.count(F.lit(1)).alias("sales"), F.sum("share").cast(SUM_TYPE).alias("share"), F.sum("revenue_total").cast(SUM_TYPE).alias("total"))
     )
-    spread = plans.select("*", F.explode(F.sequence(F.lit(1), "months")).alias("at"))
+    left = (LAST_YEAR - F.year("start")) * 12 + 13 - F.month("start")  # months up to the end of the calendar
+    spread = plans.select("*", F.explode(F.sequence(F.lit(1), F.least("months", left))).alias("at"))
     deferred = F.when(F.col("at") < F.col("months"), F.expr("total - share * at")).otherwise(0)
     recognised = F.when(F.col("at") < F.col("months"), F.col("share")).otherwise(F.expr("total - share * (months - 1)"))
     return spread.groupBy(F.add_months(F.col("start").cast("date"), F.col("at") - 1).cast("timestamp_ntz").alias("month_kyiv")).agg(

@@ -24,6 +24,8 @@ STAGED_VIEW = "staged_sales"
 SALES_VIEW = "sales_by_reference"
 FACT_VIEW = "sales_fact"
 CHECKS_VIEW = "sales_fact_checks"
+# Column of the stored staged records that lists their malformed cells.
+MALFORMED = "malformed"
 
 
 @dataclass
@@ -48,15 +50,15 @@ def stage_with_quarantine(records: DataFrame, out_dir: str, on_error: str = stag
     """Write the staged records to ``<out_dir>/staged`` and their malformed cells to
     ``<out_dir>/quarantine_values``; return the staged records.
 
-    Every cell is parsed once: the audit table keeps staged values, raw typed
-    cells and malformed flags; the other two tables come from it.
+    Every record is parsed and written once; the few malformed cells are kept with it, and listed from there.
     """
     p = MartPaths(out_dir)
-    sinks.write_table(staging.flag_records(records), p.staged_audit)
-    audit = records.sparkSession.read.parquet(p.staged_audit)
-    sinks.write_table(staging.malformed_from_flagged(audit), p.quarantine_values)
-    sinks.write_table(staging.staged_from_flagged(audit, on_error), p.staged)
-    return records.sparkSession.read.parquet(p.staged)
+    listed = staging.malformed_list().alias(MALFORMED)
+    sinks.write_table(staging.staged_from_flagged(staging.flag_records(records), on_error, listed), p.staged)
+    stored = records.sparkSession.read.parquet(p.staged)
+    cells = stored.filter(F.col(MALFORMED).isNotNull()).select(*RECORD_KEY, F.inline(MALFORMED))
+    sinks.write_table(cells.dropDuplicates([*RECORD_KEY, "column_name"]), p.quarantine_values)
+    return stored.drop(MALFORMED)
 
 
 def load_with_quarantine(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -120,8 +122,8 @@ def refresh_sales_mart(
     p = MartPaths(out_dir)
     records, rejected = all_records(spark, table_dir)
     sinks.write_table(rejected, p.quarantine_lines)
-    stage_with_quarantine(records, out_dir, on_error)
-    staged = sinks.publish(spark, STAGED_VIEW, p.staged)
+    staged = stage_with_quarantine(records, out_dir, on_error)
+    staged.createOrReplaceTempView(STAGED_VIEW)
     sinks.write_table(sales.collapse_sales(staged), p.sales)
     merged = sinks.publish(spark, SALES_VIEW, p.sales)
     sinks.write_table(sales.sales_fact(merged, tz_mode), p.fact)

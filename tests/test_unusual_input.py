@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from salesmart import jobs
-from salesmart.operators import approx, graph
+from salesmart.operators import approx, graph, recognition
 from salesmart.plans.incremental import IncrementalFact
 from salesmart.schema import EXPORT_HEADER, RAW_COLUMNS, RAW_SCHEMA
 from salesmart.sources import csv_lines
@@ -67,3 +69,15 @@ def test_samples_differ_between_runs(spark, sf001):
     fact = jobs.build_sales_fact(spark, sf001, os.path.join(tempfile.mkdtemp(prefix="fact-"), "fact"))
     draw = lambda **seed: {r.reference_id for r in approx.sample_sales_by_month(fact, 3, **seed).collect()}
     assert draw() != draw() and draw(seed=1) == draw(seed=1)
+
+
+def test_endless_subscriptions(spark):
+    """A made-up sale of two billion months is spread up to the end of the calendar only."""
+    start = datetime.datetime(2023, 5, 3)
+    rows = [("a", start, 2_000_000_000, Decimal(8)), ("b", start, 2, Decimal(3))]
+    fact = spark.createDataFrame(rows, "reference_id string, order_ts_kyiv timestamp_ntz, subscription_duration_months int, revenue_total decimal(22,4)")
+    fact = fact.withColumn("subscription_start_ts_kyiv", F.lit(None).cast("timestamp_ntz"))
+    got = recognition.recognised_revenue_by_month(fact).orderBy("month_kyiv").collect()
+    assert len(got) == (9999 - 2023) * 12 + 8 and got[-1].month_kyiv.year == 9999
+    assert (got[0].active_sales, got[0].recognised_revenue, got[0].deferred_revenue) == (2, Decimal("1.5"), Decimal("9.5"))
+    assert got[-1].deferred_revenue == 8
