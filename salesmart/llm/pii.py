@@ -112,7 +112,6 @@ def find_personal_data(docs: DataFrame, selector: tuple[trees.BoostedTrees, floa
     """``docs`` with ``_private``: spans ``(start, rank, end, kind, value)`` sorted by start, then kind."""
     model, threshold = selector or fit_selector(made_up_examples(docs.sparkSession))
     text = texts.whole_text()
-    found = docs.withColumn("_exact", F.concat(*exact_spans(text)))
     proposed = []
     for rank, (kind, pattern) in enumerate(GENERATORS.items(), len(BASE_KINDS)):
         described = F.transform(
@@ -120,12 +119,9 @@ def find_personal_data(docs: DataFrame, selector: tuple[trees.BoostedTrees, floa
             lambda s: F.struct(s.alias("span"), F.struct(*(c.alias(n) for n, c in features(s["value"], s["before"]).items())).alias("f")),
         )
         chosen = F.filter(described, lambda d: model.probability(lambda name: d["f"][name]) >= threshold)
-        fresh = F.filter(
-            F.transform(chosen, lambda d: d["span"]),
-            lambda s: ~F.exists("_exact", lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])),
-        )
-        proposed.append(spans.of_kind(fresh, kind, rank))
-    return found.withColumn("_private", F.array_sort(F.concat("_exact", *proposed))).drop("_exact")
+        proposed.append(spans.of_kind(F.transform(chosen, lambda d: d["span"]), kind, rank))
+    found = docs.withColumn("_private", F.array_sort(F.concat(*exact_spans(text), *proposed)))
+    return found.withColumn("_private", spans.without_overlaps(F.col("_private"), len(BASE_KINDS)))
 
 
 def document_personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
