@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Short texts are encoded where they are read. Long ones are cut into
-overlapping chunks that are pre-tokenised in parallel; neighbours are
-stitched at a pre-token boundary that both found, and the resulting pieces are
-encoded. Where an overlap holds no common boundary, the two chunks stay one
-piece. Decoding joins the bytes of the tokens.
+Texts are cut into overlapping chunks that are pre-tokenised one by one;
+neighbours are stitched at a pre-token boundary that both found, and the
+resulting pieces are encoded. Where an overlap holds no common boundary, the two
+chunks stay one piece. An ordinary text's chunks stay in the task that reads it;
+a very long text is first dealt out to many tasks, in chunks of ``SPREAD``
+characters. Decoding joins the bytes of the tokens.
 
 Null text counts as empty and has no tokens. Repeated rows and null ids are
 encoded row by row. Special tokens in a text are ordinary text.
@@ -16,6 +17,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,9 @@ LONG_GAP = regex.compile(r"\p{White_Space}{1000,}")
 # A pre-token never has white space after another character, so one always starts here.
 RESYNC = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})")
 
-CHUNK, OVERLAP = 1 << 17, 1 << 10
+# Characters in the chunks of one task, and in those of a text that many tasks share; then their overlaps.
+CHUNK, SPREAD = 1 << 12, 1 << 17
+CHUNK_OVERLAP, SPREAD_OVERLAP = 1 << 7, 1 << 10
 
 
 @lru_cache(maxsize=2)
@@ -58,6 +62,21 @@ def encode(text: str, folder: str) -> np.ndarray:
     return np.concatenate([*parts, last]) if parts else last
 
 
+def resync_points(part: str, k: int, chunk: int, overlap: int) -> list[int]:
+    """Places in the whole text, within the overlaps of its chunk ``k``, where pre-tokens start after a word."""
+    starts = (m.start() for m in PRE_TOKEN.finditer(part))
+    return [k * chunk + p for p in starts if (p < overlap or p >= chunk) and RESYNC.match(part, p)]
+
+
+def stitched(text: str, chunk: int = CHUNK, overlap: int = CHUNK_OVERLAP) -> list[str]:
+    """The text in pieces that can be encoded one by one."""
+    if len(text) <= chunk:
+        return [text]
+    found = [set(resync_points(text[at : at + chunk + overlap], k, chunk, overlap)) for k, at in enumerate(range(0, len(text), chunk))]
+    agreed = [min(both) for left, right in pairwise(found) if (both := left & right)]
+    return [text[a:b] for a, b in pairwise([0, *agreed, len(text)])]
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)])
     values = np.concatenate([*arrays, np.empty(0, np.uint32)]).astype(np.int32)
@@ -69,7 +88,7 @@ def _encoder(folder: str):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                ids = [encode(t or "", folder) for t in part["text"].to_pylist()]
+                ids = [np.concatenate([encode(piece, folder) for piece in stitched(t or "")]) for t in part["text"].to_pylist()]
                 kept = [part[c] for c in part.schema.names if c != "text"]
                 yield pa.RecordBatch.from_arrays([*kept, _lists(ids)], [*(c for c in part.schema.names if c != "text"), "ids"])
 
@@ -90,21 +109,17 @@ def _cut(chunk: int, overlap: int):
 
 
 def _boundaries(chunk: int, overlap: int):
-    """Adds ``cuts``: places in the whole text, within the overlaps, where pre-tokens start after a word."""
+    """Adds ``cuts``, the ``resync_points`` of each chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts = []
-            for k, text in zip(batch["k"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                starts = (m.start() for m in PRE_TOKEN.finditer(text))
-                near = (p for p in starts if p < overlap or p >= chunk)
-                cuts.append([k * chunk + p for p in near if RESYNC.match(text, p)])
+            cuts = [resync_points(text, k, chunk, overlap) for k, text in zip(batch["k"].to_pylist(), batch["text"].to_pylist(), strict=True)]
             yield batch.append_column("cuts", pa.array(cuts, pa.list_(pa.int64())))
 
     return run
 
 
-def pieces(docs: DataFrame, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+def pieces(docs: DataFrame, chunk: int = SPREAD, overlap: int = SPREAD_OVERLAP) -> DataFrame:
     """``row``, ``doc_id``, ``piece`` and ``text`` of texts longer than ``chunk``, cut where encoding may start anew."""
     long = docs.filter(F.length("text") > chunk).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     fields = "row bigint, doc_id bigint, k bigint, text string"
@@ -124,7 +139,7 @@ def pieces(docs: DataFrame, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataF
     return joined.select("row", "doc_id", "piece", F.array_join("parts.part", "").alias("text"))
 
 
-def encode_documents(docs: DataFrame, tokenizer_dir: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_dir: str, chunk: int = SPREAD, overlap: int = SPREAD_OVERLAP) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row."""
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), texts.whole_text().alias("text"))
     short = plain.filter(F.length("text") <= chunk).mapInArrow(_encoder(tokenizer_dir), "doc_id bigint, ids array<int>")
