@@ -79,6 +79,19 @@ class Scores:
     values: np.ndarray
 
 
+def _commonest(table: DataFrame) -> DataFrame:
+    """At most ``COMMON`` rows of the highest ``total``, found by a threshold, so that no task sends on more than it has of them."""
+    grade = F.floor(F.log2(F.col("total").cast("double")) * 16).cast("int")
+    sizes = table.groupBy(grade.alias("grade")).agg(F.count("*").alias("n")).collect()  # 1024 grades at most
+    lowest, held = None, 0
+    for found, n in sorted(sizes, reverse=True):
+        held += n
+        if held > COMMON:
+            break
+        lowest = found
+    return table.filter(F.lit(False) if lowest is None else grade >= lowest)
+
+
 def _scores(counts: DataFrame, langs: list[str]) -> Scores:
     """The scores of all counted parts."""
     sums = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
@@ -87,7 +100,7 @@ def _scores(counts: DataFrame, langs: list[str]) -> Scores:
     distinct = by_part.count()
     logs = [F.log(F.col(f"_{k}") + 0.5) - math.log(sums[lang] + 0.5 * distinct) for k, lang in enumerate(langs)]
     table = by_part.select("part", "total", F.array(*logs).cast("array<double>").alias("scores"))
-    top = table.orderBy(F.desc("total"), "part").limit(COMMON).collect()
+    top = _commonest(table).select("part", "scores").collect()
     return Scores(table.drop("total"), {r["part"]: at for at, r in enumerate(top)}, np.array([r["scores"] for r in top], float).reshape(len(top), len(langs)))
 
 
