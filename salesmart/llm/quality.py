@@ -5,6 +5,9 @@ built-in functions, and a verdict from ``RULES``. Nothing is shuffled.
 
 Null text counts as empty: every figure is 0 and the document fails.
 Repeated rows, null ids and extra columns pass through unchanged.
+
+The stop-word rule judges texts in the languages whose stop words are listed.
+Letters of other languages count as much as stop words, so their prose passes.
 """
 
 from __future__ import annotations
@@ -24,13 +27,16 @@ STOP_WORDS = [
     "como", "con", "del", "el", "es", "los", "no", "para", "por", "se", "su", "una", "y",
 ]
 
-# (rule, figure, divisor or None, smallest and largest value allowed; None leaves that side open)
+# Letters that none of these four languages uses. Prose in other languages has them, not these stop words.
+OTHER_LETTER = r"[\p{L}&&[^A-Za-zÄÖÜäöüẞßÀÂÆÇÉÈÊËÎÏÔŒÙÛŸàâæçéèêëîïôœùûÿÁÍÑÓÚáíñóúªº]]"
+
+# (rule, figure or figures to add up, divisor or None, smallest and largest value allowed; None leaves that side open)
 RULES = [
     ("words", "n_words", None, 20, None),
     ("repeated_words", "n_repeat_words", "n_words", None, 0.30),
     ("word_length", "word_chars", "n_words", 2.0, 12.0),
     ("symbols", "n_symbols", "n_words", None, 0.10),
-    ("stop_words", "n_stop_words", "n_words", 0.05, None),
+    ("stop_words", ("n_stop_words", "n_other_letters"), "n_words", 0.05, None),
     ("repeated_lines", "n_dup_lines", "n_lines", None, 0.50),
 ]
 
@@ -38,8 +44,8 @@ RULES = [
 def verdict(figures: str = "_quality", rules=RULES) -> Column:
     """True where every rule of the table holds. A ratio without a divisor is 0."""
     passes = F.lit(True)
-    for _, figure, divisor, low, high in rules:
-        value = F.col(f"{figures}.{figure}")
+    for _, counted, divisor, low, high in rules:
+        value = sum(F.col(f"{figures}.{name}") for name in ([counted] if isinstance(counted, str) else counted))
         if divisor:
             value = F.coalesce(F.try_divide(value, F.col(f"{figures}.{divisor}")), F.lit(0.0))
         if low is not None:
@@ -97,6 +103,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(stops))),
+        "n_other_letters": F.regexp_count(text, F.lit(OTHER_LETTER)),
         "n_repeat_words": F.coalesce(F.expr(f"aggregate({covered}, 0, (a, n) -> a + n)"), F.lit(0)),
     }
     measured = docs
@@ -123,4 +130,4 @@ def keep_good(docs: DataFrame, rules=RULES) -> DataFrame:
 def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
     """Figures and verdict of every document in ``documents``."""
     order = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judge(texts.read_documents(spark, table_dir)).select(*order, "n_lines", "n_stop_words")
+    return judge(texts.read_documents(spark, table_dir)).select(*order, "n_lines", "n_stop_words", "n_other_letters")
