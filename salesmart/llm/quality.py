@@ -28,7 +28,7 @@ STOP_WORDS = [
 ]
 
 # Letters that none of these four languages uses. Prose in other languages has them, not these stop words.
-OTHER_LETTER = r"[\p{L}&&[^A-Za-zÄÖÜäöüẞßÀÂÆÇÉÈÊËÎÏÔŒÙÛŸàâæçéèêëîïôœùûÿÁÍÑÓÚáíñóúªº]]"
+OTHER_LETTER = r"[^\x00-\x7F\P{L}ÄÖÜäöüẞßÀÂÆÇÉÈÊËÎÏÔŒÙÛŸàâæçéèêëîïôœùûÿÁÍÑÓÚáíñóúªº]"
 
 # (rule, figure or figures to add up, divisor or None, smallest and largest value allowed; None leaves that side open)
 RULES = [
