@@ -14,6 +14,7 @@ from salesmart.operators import (
     approx,
     change_points,
     deliveries,
+    dependencies,
     graph,
     history,
     models,
@@ -22,11 +23,12 @@ from salesmart.operators import (
     quality,
     recognition,
     reports,
+    reserve,
     sales,
     staging,
     survival,
 )
-from salesmart.plans import incremental, mart
+from salesmart.plans import incremental, mart, star
 from salesmart.sources import csv_lines, sinks, tables
 
 
@@ -175,6 +177,18 @@ def revenue_change_points(spark: SparkSession, table_dir: str) -> DataFrame:
     return change_points.revenue_change_points(sales_fact(spark, table_dir))
 
 
+def refund_reserve(spark: SparkSession, table_dir: str) -> DataFrame:
+    return reserve.refund_reserve(sales_fact(spark, table_dir))
+
+
+def build_star_schema(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fact, its dimensions and the agent bridge to ``out_dir`` (default: a new folder under
+    ``spark.checkpoint.dir``), where members keep their keys from run to run; return all tables joined."""
+    out_dir = out_dir or session.run_folder(spark, "build_star_schema")
+    star.refresh_star(sales.sales_fact_with_agents(staged_sales(spark, table_dir)), out_dir)
+    return star.joined_star(spark, out_dir)
+
+
 # --- The past: states of sales and restated revenue, from all delivered records ------------
 
 
@@ -191,6 +205,10 @@ def revenue_restatement(spark: SparkSession, table_dir: str) -> DataFrame:
     return history.revenue_restatement(all_staged(spark, table_dir), tables.export_files(spark, table_dir))
 
 
+def agent_kpis_as_of(spark: SparkSession, table_dir: str) -> DataFrame:
+    return history.agent_kpis_as_of(all_staged(spark, table_dir), tables.export_files(spark, table_dir))
+
+
 # --- Column cleaners, one kind at a time --------------------------------------------------
 
 
@@ -253,6 +271,10 @@ def duplicate_record_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     return profiling.duplicate_record_profile(staged_sales(spark, table_dir))
 
 
+def column_dependencies(spark: SparkSession, table_dir: str) -> DataFrame:
+    return dependencies.column_dependencies(staged_sales(spark, table_dir))
+
+
 def exact_duplicate_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return profiling.exact_duplicate_rows(raw_records(spark, table_dir))
 

@@ -1,4 +1,4 @@
-"""How sales looked in the past: each sale's states over time, and monthly revenue as known at each month end.
+"""How sales looked in the past: each sale's states over time, and monthly revenue and agent figures as known at each month end.
 
 A record counts from the time its export file was written. Values of a sale
 only ever grow in the per-sale merge (maxima, any-true flags, a set of agents),
@@ -101,3 +101,59 @@ def revenue_restatement(staged: DataFrame, files: DataFrame) -> DataFrame:
     ).filter("sales > 0")
     first_known = F.first("revenue_total").over(Window.partitionBy("month_kyiv").orderBy("as_of_month"))
     return known_then.withColumn("restated_by", (F.col("revenue_total") - first_known).cast(SUM_TYPE))
+
+
+def agent_kpis_as_of(staged: DataFrame, files: DataFrame) -> DataFrame:
+    """The agents' figures as known at the end of each month, from an agent's first records on.
+
+    ``as_of_month`` is the first day of the month. Figures are those of
+    :func:`salesmart.operators.reports.agent_kpis` on the records that had arrived
+    by then; ranks are among the agents known at that time.
+
+    A sale counts for an agent from the month in which a record first named them.
+    It adds its revenue and discount as then known, and in later months only what
+    changed. Running sums of these changes replace a rebuild for every month end.
+    """
+    key = ["reference_id", "as_of"]
+    inputs = ["total_amount", "total_rebill_amount", "returned_amount", "discount_amount"]
+    records = arrived(staged, files, F.trunc(F.col("exported_at").cast("date"), "month"), "as_of")
+    by_agent = materialise(records.groupBy(*key, "sales_agent_name").agg(*[F.max(c).alias(c) for c in inputs]), "agent_arrivals")
+    order = Window.partitionBy("reference_id").orderBy("as_of")  # at most one row per calendar month
+    running = [F.max(c).over(order).alias(c) for c in inputs]
+    known = by_agent.groupBy(*key).agg(*[F.max(c).alias(c) for c in inputs]).select(*key, *running)
+    figures = known.select(*key, sales.net_revenue(*[F.col(c) for c in inputs[:3]]).alias("revenue"), F.col("discount_amount").alias("discount"))
+    earlier = {f"old_{c}": F.lag(c).over(order) for c in ("revenue", "discount")}
+    steps = figures.withColumns(earlier)
+
+    joined = by_agent.groupBy("reference_id", "sales_agent_name").agg(F.min("as_of").alias("since"))
+    parts = steps.join(joined, "reference_id").filter("as_of >= since")
+    new = F.col("as_of") == F.col("since")
+    old = lambda c: F.when(new, F.lit(0)).otherwise(F.coalesce(f"old_{c}", F.lit(0)))
+    discounted = F.col("discount").isNotNull().cast("long") - F.when(new, 0).otherwise(F.col("old_discount").isNotNull().cast("long"))
+    changes = materialise(
+        parts.groupBy("sales_agent_name", "as_of").agg(
+            F.sum(new.cast("long")).alias("sales"),
+            F.sum(F.col("revenue") - old("revenue")).cast(SUM_TYPE).alias("revenue"),
+            F.sum(F.coalesce("discount", F.lit(0)) - old("discount")).cast(SUM_TYPE).alias("discount"),
+            F.sum(discounted).alias("discounted"),
+        ),
+        "agent_changes",
+    )
+
+    last = changes.agg(F.max("as_of")).scalar()
+    agents = changes.groupBy("sales_agent_name").agg(F.min("as_of").alias("first")).withColumn("last", last)
+    grid = agents.select("sales_agent_name", F.explode(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("as_of"))
+    over_time = Window.partitionBy("sales_agent_name").orderBy("as_of")
+    total = lambda c: F.sum(c).over(over_time)
+    then = grid.join(changes, ["sales_agent_name", "as_of"], "left").select(
+        F.col("as_of").cast("timestamp_ntz").alias("as_of_month"),
+        "sales_agent_name",
+        total("sales").alias("sales_count"),
+        total("revenue").cast(SUM_TYPE).alias("total_revenue"),
+        F.try_divide(total("discount").cast("double"), total("discounted")).alias("avg_discount_per_sale"),
+    )
+    rank = F.rank().over(Window.partitionBy("as_of_month").orderBy(F.desc("total_revenue"))).cast("long")
+    mean = F.col("total_revenue").cast("double") / F.col("sales_count")
+    return then.select(
+        "as_of_month", "sales_agent_name", "sales_count", "total_revenue", mean.alias("avg_revenue_per_sale"), "avg_discount_per_sale", rank.alias("revenue_rank")
+    )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
-from salesmart import jobs
+from salesmart import jobs, session
 from salesmart.operators import history, reports, sales, staging
 from salesmart.schema import FACT_COLUMNS, RAW_COLUMNS
 
@@ -72,3 +72,30 @@ def test_restatement_equals_rebuilt_facts(spark, sf001):
         fact = sales.sales_fact(sales.collapse_sales(jobs.all_staged(spark, sf001).join(then, "file_id")))
         known_then = found.filter(F.col("as_of_month") == F.lit(month)).select("month_kyiv", "revenue_total")
         assert rows_of(known_then) == rows_of(reports.monthly_revenue_growth(fact).select("month_kyiv", "revenue_total"))
+
+
+def test_agent_figures_follow_late_records(known):
+    january, february, march = (datetime(2022, m, 1) for m in (1, 2, 3))
+    columns = ["as_of_month", "sales_agent_name", "sales_count", "total_revenue", "revenue_rank"]
+    assert sorted(map(tuple, history.agent_kpis_as_of(*known).select(*columns).collect())) == [
+        (january, "Ann", 1, Decimal(12), 1),
+        (january, "Bob", 1, Decimal(12), 1),
+        (february, "Ann", 1, Decimal(12), 1),
+        (february, "Bob", 1, Decimal(12), 1),
+        (march, "Ann", 1, Decimal(15), 1),
+        (march, "Bob", 1, Decimal(15), 1),
+        (march, "Cid", 1, Decimal(7), 3),
+    ]
+    records, files = known
+    assert history.agent_kpis_as_of(records.limit(0), files).count() == 0
+
+
+def test_agent_figures_equal_rebuilt_ones(spark, sf001):
+    found = session.materialise(jobs.agent_kpis_as_of(spark, sf001), "agents_as_of")
+    staged_records = session.materialise(jobs.all_staged(spark, sf001), "all_staged")
+    files = spark.read.parquet(f"{sf001}/export_files.parquet")
+    months = [r.as_of_month for r in found.select("as_of_month").distinct().orderBy("as_of_month").collect()]
+    for month in (months[5], months[25], months[-1]):
+        then = files.filter(F.trunc(F.col("exported_at").cast("date"), "month") <= F.lit(month).cast("date")).select("file_id")
+        fact = sales.sales_fact_with_agents(staged_records.join(then, "file_id"))
+        assert rows_of(found.filter(F.col("as_of_month") == F.lit(month)).drop("as_of_month")) == rows_of(reports.agent_kpis(None, fact))
