@@ -36,6 +36,8 @@ NODES = 16
 # Eigenvalues that one contour should hold, at most, where they can be told apart.
 WITHIN = 8
 ROUNDS = 40
+# Rounds after which a basis that hasn't separated the interval from its neighbours is widened.
+PATIENCE = 6
 
 
 def integer_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -115,17 +117,24 @@ def intervals(matrix: np.ndarray, wanted: int) -> list[tuple[float, float, int]]
 
 
 def contour_pairs(matrix: np.ndarray, low: float, high: float, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` eigenpairs between ``low`` and ``high``."""
+    """The ``count`` eigenpairs between ``low`` and ``high``.
+
+    The contour damps eigenvectors by their distance. Where more of them lie close around the
+    interval than the basis has room for, it doubles, until it holds them all.
+    """
     size = len(matrix)
     width = min(size, count + max(4, count // 2))
-    basis = np.random.default_rng(count).standard_normal((size, width))
+    draw = np.random.default_rng(count)
+    basis = draw.standard_normal((size, width))
     center, radius = (low + high) / 2, (high - low) / 2
     at, weight = np.polynomial.legendre.leggauss(NODES)
     points = np.exp(0.5j * np.pi * (1 - at))  # on the upper half of the circle; the lower half is its conjugate
     scale = np.abs(matrix).max()
     values, vectors = np.zeros(0), np.zeros((size, 0))
     best = np.inf
-    for _ in range(ROUNDS):
+    for done in range(ROUNDS):
+        if done and done % PATIENCE == 0 and basis.shape[1] < size:
+            basis = np.hstack([basis, draw.standard_normal((size, min(basis.shape[1], size - basis.shape[1])))])
         projected = np.zeros_like(basis)
         for point, w in zip(points, weight, strict=True):
             solved = np.linalg.solve((center + radius * point) * np.eye(size) - matrix, basis)

@@ -26,6 +26,19 @@ def test_components_of_known_matrices(values):
     assert np.abs(matrix @ vectors - vectors * found).max() <= 1e-12 * max(values)
 
 
+def test_many_eigenvalues_close_around_an_interval():
+    """Made-up spectra so dense that an interval has more neighbours close by than members."""
+    draw = np.random.default_rng(84)
+    for size in (64, 100):
+        for _ in range(8):
+            turn, _ = np.linalg.qr(draw.standard_normal((size, size)))
+            matrix = turn * np.r_[3, 1.2, 0.65 + 0.01 * draw.random(size - 2)] @ turn.T
+            matrix = (matrix + matrix.T) / 2
+            found, vectors = whitening.main_components(matrix, 16)
+            assert np.allclose(found, np.linalg.eigvalsh(matrix)[::-1][:16], rtol=1e-9)
+            assert np.abs(matrix @ vectors - vectors * found).max() <= 1e-11
+
+
 def test_counts_above_a_bound():
     draw = np.random.default_rng(2)
     for _ in range(50):
