@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from salesmart.plans.incremental import BATCH, _exists, write_partition
 from salesmart.sources import csv_lines
+from salesmart.streaming.sales_stream import FILES_PER_TRIGGER
 
 LINES_SCHEMA = "file_id bigint, line_no int, line string"
 
@@ -85,7 +86,7 @@ def run_line_stream(
     spark: SparkSession,
     landing_dir: str,
     state_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> tuple[LineLoader, StreamingQuery]:
     loader = LineLoader(spark, state_dir)
