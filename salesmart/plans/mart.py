@@ -26,6 +26,8 @@ FACT_VIEW = "sales_fact"
 CHECKS_VIEW = "sales_fact_checks"
 # Column of the stored staged records that lists their malformed cells.
 MALFORMED = "malformed"
+# What the exported reports read of the fact.
+REPORT_COLUMNS = ("reference_id", "order_ts_kyiv", "subscription_start_ts_kyiv", "revenue_total", "discount_amount", "agent_rows")
 
 
 @dataclass
@@ -134,19 +136,20 @@ def refresh_sales_mart(
     return fact
 
 
-def export_reports(staged: DataFrame, fact: DataFrame, out_dir: str) -> DataFrame:
+def export_reports(fact: DataFrame, out_dir: str) -> DataFrame:
     """Write the monthly revenue, agent KPI and high-discount reports as CSV files.
 
+    ``fact`` carries ``agent_rows`` (see :func:`salesmart.operators.sales.sales_fact_with_agents`).
     Returns one row per report: ``report, path, rows``.
     """
     spark = fact.sparkSession
-    # Every report reads both tables, so they are computed once.
-    staged, fact = materialise(staged, "report_staged"), materialise(fact, "report_fact")
+    # Every report reads these columns, so they are computed once.
+    fact = materialise(fact.select(*REPORT_COLUMNS), "report_fact")
     written = []
     for name, df in (
         ("monthly_revenue_growth", reports.monthly_revenue_growth(fact)),
-        ("agent_kpis", reports.agent_kpis(staged, fact)),
-        ("high_discount_agents", reports.high_discount_agents(staged, fact)),
+        ("agent_kpis", reports.agent_kpis(None, fact)),
+        ("high_discount_agents", reports.high_discount_agents(None, fact)),
     ):
         path = os.path.join(out_dir, name)
         rows = sinks.export_csv(df, path)
