@@ -188,3 +188,12 @@ def test_whole_days(spark):
     df = spark.createDataFrame([(T(a), T(b)) for a, b, _ in pairs] + [(None, T("2022-01-01"))], "a timestamp_ntz, b timestamp_ntz")
     got = [r[0] for r in df.select(zones.whole_days(F.col("a"), F.col("b"))).collect()]
     assert got == [p[2] for p in pairs] + [None]
+
+
+def test_all_date_columns_share_one_parser(spark):
+    cells = {"a": "1/26/2022 8:11 PM", "b": "26.01.2022  20:11", "c": "2022-01-26T18:11+00:00", "d": "2022-01-26T20:11:00Z", "e": "Января 26, 2022, 8:11 pm"}
+    raw = spark.createDataFrame([tuple(cells.values())], list(cells))
+    parsed = dates.with_parsed_dates(raw, {c: f"{c}_ts" for c in cells}, russian={"e"})
+    assert parsed.select(*[f"{c}_ts" for c in cells]).first() == (T("2022-01-26 20:11"),) * len(cells)
+    # With a parser for each column, the code grows too long to be compiled.
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("convert_timezone") == 1
