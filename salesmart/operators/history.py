@@ -41,29 +41,57 @@ def arrived(staged: DataFrame, files: DataFrame, at: Column, name: str) -> DataF
     return staged.join(files.select("file_id", at.alias(name)), "file_id")
 
 
-def sale_history(staged: DataFrame, files: DataFrame) -> DataFrame:
+STATE_VALUES = [c for c in SALE_MAX_COLUMNS + SALE_ANY_COLUMNS + SALE_MONEY_MAX_COLUMNS if c in FACT_COLUMNS]
+STATE_KEY = ["reference_id", "valid_from"]
+
+
+def sale_history(staged: DataFrame, files: DataFrame, many_records: int = sales.MANY_RECORDS) -> DataFrame:
     """The fact columns of every state a sale has had, with ``valid_from`` and ``valid_to``.
 
-    Only arrivals that change the fact start a state; the current one has a
-    NULL ``valid_to``. The final window holds a sale's changes, not its records.
+    Only arrivals that change the fact start a state; the current one has a NULL ``valid_to``.
+    The records of a sale are shuffled once, but for the few sales with over ``many_records``.
     """
-    key = ["reference_id", "valid_from"]
-    values = [c for c in SALE_MAX_COLUMNS + SALE_ANY_COLUMNS + SALE_MONEY_MAX_COLUMNS if c in FACT_COLUMNS]
     records = arrived(staged, files, F.col("exported_at").cast("timestamp_ntz"), "valid_from")
+    small, large = sales.by_size(records.select(*STATE_KEY, "sales_agent_name", *STATE_VALUES), many_records)
+    states = _states(small).unionByName(_states_of_large(large))
+    return sales.sales_fact(states, keep=("valid_from", "valid_to")).select(*STATE_KEY, "valid_to", *FACT_COLUMNS[1:])
+
+
+def _changed(first: Column) -> Column:
+    """Whether an arrival changes a value; ``first`` says whether it brings a new agent."""
+    for c in STATE_VALUES:
+        first |= ~F.col(c).eqNullSafe(F.col(f"before_{c}"))
+    return first
+
+
+def _states(records: DataFrame) -> DataFrame:
+    """The states of sales whose records fit one task."""
+    order = Window.partitionBy("reference_id").orderBy("valid_from")
+    arrivals = records.groupBy(*STATE_KEY).agg(*[F.max(c).alias(c) for c in STATE_VALUES], F.collect_set("sales_agent_name").alias("_agents"))
+    earlier = {f"before_{c}": F.max(c).over(order.rowsBetween(*EARLIER)) for c in STATE_VALUES}
+    steps = arrivals.withColumns({**earlier, "_known": F.array_distinct(F.flatten(F.collect_list("_agents").over(order)))})
+    new_agent = F.size("_known") > F.coalesce(F.lag(F.size("_known")).over(order), F.lit(0))
+    states = steps.withColumn("_new_agent", new_agent).filter(_changed(F.col("_new_agent")))
+    return states.select(
+        *STATE_KEY,
+        *[F.greatest(c, f"before_{c}").alias(c) for c in STATE_VALUES],
+        F.array_join(F.array_sort("_known"), sales.AGENT_LIST_SEPARATOR).alias("sales_agent_list"),
+        F.lead("valid_from").over(order).alias("valid_to"),
+    )
+
+
+def _states_of_large(records: DataFrame) -> DataFrame:
+    """The states of sales with very many records. The final window holds a sale's changes, not its records."""
+    key, values = STATE_KEY, STATE_VALUES
     by_agent = materialise(records.groupBy(*key, "sales_agent_name").agg(*[F.max(c).alias(c) for c in values]), "sale_arrivals")
     first_seen = by_agent.groupBy("reference_id", "sales_agent_name").agg(F.min("valid_from").alias("valid_from"))
     new_agents = first_seen.groupBy(*key).agg(F.collect_list("sales_agent_name").alias("_new"))
     steps = with_earlier_max(by_agent.groupBy(*key).agg(*[F.max(c).alias(c) for c in values]), ["reference_id"], ["valid_from"], values)
-    changed = F.col("_new").isNotNull()
-    for c in values:
-        changed |= ~F.col(c).eqNullSafe(F.col(f"before_{c}"))
-    states = steps.withColumns({c: F.greatest(c, f"before_{c}") for c in values}).join(new_agents, key, "left").filter(changed)
+    joined = steps.join(new_agents, key, "left").filter(_changed(F.col("_new").isNotNull()))
+    states = joined.withColumns({c: F.greatest(c, f"before_{c}") for c in values})
     order = Window.partitionBy("reference_id").orderBy("valid_from")
     agents = F.array_sort(F.flatten(F.collect_list("_new").over(order)))
-    timed = states.withColumns(
-        {"sales_agent_list": F.array_join(agents, sales.AGENT_LIST_SEPARATOR), "valid_to": F.lead("valid_from").over(order)}
-    )
-    return sales.sales_fact(timed, keep=("valid_from", "valid_to")).select(*key, "valid_to", *FACT_COLUMNS[1:])
+    return states.select(*key, *values, F.array_join(agents, sales.AGENT_LIST_SEPARATOR).alias("sales_agent_list"), F.lead("valid_from").over(order).alias("valid_to"))
 
 
 def revenue_restatement(staged: DataFrame, files: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows_of
 from salesmart import jobs, session
-from salesmart.operators import history, reports, sales, staging
+from salesmart.operators import history, profiling, reports, sales, staging
 from salesmart.schema import FACT_COLUMNS, RAW_COLUMNS
 
 FILES = [(1, datetime(2022, 1, 5)), (2, datetime(2022, 1, 5)), (3, datetime(2022, 3, 2)), (4, datetime(2022, 3, 2, 9))]
@@ -99,3 +99,16 @@ def test_agent_figures_equal_rebuilt_ones(spark, sf001):
         then = files.filter(F.trunc(F.col("exported_at").cast("date"), "month") <= F.lit(month).cast("date")).select("file_id")
         fact = sales.sales_fact_with_agents(staged_records.join(then, "file_id"))
         assert rows_of(found.filter(F.col("as_of_month") == F.lit(month)).drop("as_of_month")) == rows_of(reports.agent_kpis(None, fact))
+
+
+def test_large_sales_have_the_same_history_and_conflicts(known):
+    records, files = known
+    for found in (lambda n: history.sale_history(records, files, n), lambda n: profiling.sale_value_conflicts(records, n)):
+        expected = sorted(map(str, found(10_000).collect()))
+        assert expected and sorted(map(str, found(1).collect())) == expected  # sale "a" counts as large
+
+
+def test_records_of_a_sale_are_brought_together_once(known):
+    small, _ = sales.by_size(known[0])
+    plan = history._states(small.withColumn("valid_from", F.lit(datetime(2022, 1, 5))))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
