@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import zones
-from salesmart.operators import parsing, ranking
+from salesmart.operators import parsing, ranking, sales
 from salesmart.operators.sales import FACT_CTES as _F
 from salesmart.operators.sales import with_ctes as _with
 from salesmart.session import materialise
@@ -55,12 +55,13 @@ CONFLICT_COLUMNS = [
 ]
 
 
-def sale_value_conflicts(staged: DataFrame) -> DataFrame:
+def sale_value_conflicts(staged: DataFrame, many_records: int = sales.MANY_RECORDS) -> DataFrame:
     """(sale, staged column) pairs whose records hold two or more distinct non-NULL values.
 
     Values are compared through their canonical text (decimals carry a fixed
-    scale, so 1234.5 and 1234.50 are equal). Distinct (sale, column, value)
-    triples are formed first, which spreads a hot sale over many tasks.
+    scale, so 1234.5 and 1234.50 are equal). The records of a sale are brought
+    together whole, which moves far less than a row for each value. Only the
+    few sales with over ``many_records`` are spread by value instead.
     """
     cells = F.array(
         *[
@@ -68,16 +69,15 @@ def sale_value_conflicts(staged: DataFrame) -> DataFrame:
             for c in CONFLICT_COLUMNS
         ]
     )
-    values = (
-        staged.select("reference_id", F.inline(cells))
-        .filter(F.col("value").isNotNull())
-        .distinct()
-    )
-    return (
-        values.groupBy("reference_id", "column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_values"))
-        .filter(F.col("distinct_values") >= 2)
-    )
+
+    def distinct_values(records: DataFrame) -> DataFrame:
+        values = records.select("reference_id", F.inline(cells)).filter(F.col("value").isNotNull()).distinct()
+        return values.groupBy("reference_id", "column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+
+    records = staged.select("reference_id", *CONFLICT_COLUMNS)
+    small, large = sales.by_size(records, many_records)
+    counted = distinct_values(small).unionByName(distinct_values(large))
+    return counted.filter(F.col("distinct_values") >= 2)
 
 
 def hot_key_report(staged: DataFrame, k: int = 20) -> DataFrame:
