@@ -57,11 +57,12 @@ def sale_history(staged: DataFrame, files: DataFrame, many_records: int = sales.
     return sales.sales_fact(states, keep=("valid_from", "valid_to")).select(*STATE_KEY, "valid_to", *FACT_COLUMNS[1:])
 
 
-def _changed(first: Column) -> Column:
-    """Whether an arrival changes a value; ``first`` says whether it brings a new agent."""
+def _changes(steps: DataFrame, new_agent: Column) -> DataFrame:
+    """``steps`` with each value as then known, if an arrival changed one or brought a new agent."""
+    changed = new_agent
     for c in STATE_VALUES:
-        first |= ~F.col(c).eqNullSafe(F.col(f"before_{c}"))
-    return first
+        changed |= ~F.col(c).eqNullSafe(F.col(f"before_{c}"))
+    return steps.withColumns({c: F.greatest(c, f"before_{c}") for c in STATE_VALUES}).filter(changed)
 
 
 def _states(records: DataFrame) -> DataFrame:
@@ -71,10 +72,9 @@ def _states(records: DataFrame) -> DataFrame:
     earlier = {f"before_{c}": F.max(c).over(order.rowsBetween(*EARLIER)) for c in STATE_VALUES}
     steps = arrivals.withColumns({**earlier, "_known": F.array_distinct(F.flatten(F.collect_list("_agents").over(order)))})
     new_agent = F.size("_known") > F.coalesce(F.lag(F.size("_known")).over(order), F.lit(0))
-    states = steps.withColumn("_new_agent", new_agent).filter(_changed(F.col("_new_agent")))
-    return states.select(
+    return _changes(steps.withColumn("_new_agent", new_agent), F.col("_new_agent")).select(
         *STATE_KEY,
-        *[F.greatest(c, f"before_{c}").alias(c) for c in STATE_VALUES],
+        *STATE_VALUES,
         F.array_join(F.array_sort("_known"), sales.AGENT_LIST_SEPARATOR).alias("sales_agent_list"),
         F.lead("valid_from").over(order).alias("valid_to"),
     )
@@ -87,8 +87,7 @@ def _states_of_large(records: DataFrame) -> DataFrame:
     first_seen = by_agent.groupBy("reference_id", "sales_agent_name").agg(F.min("valid_from").alias("valid_from"))
     new_agents = first_seen.groupBy(*key).agg(F.collect_list("sales_agent_name").alias("_new"))
     steps = with_earlier_max(by_agent.groupBy(*key).agg(*[F.max(c).alias(c) for c in values]), ["reference_id"], ["valid_from"], values)
-    joined = steps.join(new_agents, key, "left").filter(_changed(F.col("_new").isNotNull()))
-    states = joined.withColumns({c: F.greatest(c, f"before_{c}") for c in values})
+    states = _changes(steps.join(new_agents, key, "left"), F.col("_new").isNotNull())
     order = Window.partitionBy("reference_id").orderBy("valid_from")
     agents = F.array_sort(F.flatten(F.collect_list("_new").over(order)))
     return states.select(*key, *values, F.array_join(agents, sales.AGENT_LIST_SEPARATOR).alias("sales_agent_list"), F.lead("valid_from").over(order).alias("valid_to"))
