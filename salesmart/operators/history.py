@@ -53,7 +53,8 @@ def sale_history(staged: DataFrame, files: DataFrame, many_records: int = sales.
     """
     records = arrived(staged, files, F.col("exported_at").cast("timestamp_ntz"), "valid_from")
     small, large = sales.by_size(records.select(*STATE_KEY, "sales_agent_name", *STATE_VALUES), many_records)
-    states = _states(small).unionByName(_states_of_large(large))
+    # Written first, so that filters on the result are not carried through the whole plan.
+    states = materialise(_states(small).unionByName(_states_of_large(large)), "sale_states")
     return sales.sales_fact(states, keep=("valid_from", "valid_to")).select(*STATE_KEY, "valid_to", *FACT_COLUMNS[1:])
 
 
