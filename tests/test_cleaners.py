@@ -197,3 +197,11 @@ def test_all_date_columns_share_one_parser(spark):
     assert parsed.select(*[f"{c}_ts" for c in cells]).first() == (T("2022-01-26 20:11"),) * len(cells)
     # With a parser for each column, the code grows too long to be compiled.
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("convert_timezone") == 1
+
+
+def test_dates_are_parsed_without_their_shapes(spark):
+    raw = spark.createDataFrame([("1/26/2022 8:11 PM", "мая 3, 2022, 12:05 am"), ("2022-01-26 21:11+03", "2022-01-26T20:11:00")], ["a", "b"])
+    parsed = dates.with_parsed_dates(raw, {"a": "a_ts", "b": "b_ts"}, russian={"b"}).select("a_ts", "b_ts")
+    assert parsed.collect() == [(T("2022-01-26 20:11"), T("2022-05-03 00:05")), (T("2022-01-26 20:11"), None)]
+    # Telling the shapes apart takes up to three more regular expressions for each cell.
+    assert "us_minutes" not in parsed._jdf.queryExecution().optimizedPlan().toString()
